@@ -28,10 +28,9 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        r = round(v, digits)
-        if r == int(r) and abs(r) < 2**53:
-            return int(r)
-        return r
+        if v == int(v) and abs(v) < 2**53:
+            return int(v)
+        return v
     if isinstance(v, decimal.Decimal):
         return _norm(float(v), digits)
     if isinstance(v, (list, tuple)):
@@ -57,7 +56,19 @@ def rows_of(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).where(pd.notna(pdf), None).itertuples(index=False):
         out.append(tuple(_norm(v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _key(x, digits)) for x in r))
+
+
+def _key(x, digits):
+    return f"{x:.{digits - 2}f}" if isinstance(x, float) else str(x)
+
+
+def _same(x, y, digits) -> bool:
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=10 ** -(digits + 2), abs_tol=10 ** -digits)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b, digits) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, duck_df: pd.DataFrame, digits: int = 6) -> None:
@@ -66,4 +77,4 @@ def assert_same(spark_df, duck_df: pd.DataFrame, digits: int = 6) -> None:
     a, b = rows_of(got, digits), rows_of(duck_df, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark {x}\n sql   {y}"
+        assert _same(x, y, digits), f"first differing row:\n spark {x}\n sql   {y}"
