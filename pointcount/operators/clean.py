@@ -227,3 +227,31 @@ def clean_observations(aligned: DataFrame, carry: Sequence[str] = ("row_id",),
     stats = stats or survey_statistics(parsed)
     cleaned = apply_statistics(parsed, stats)
     return cleaned.select(*carry, *schema.CLEAN_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reloading
+
+DATE_CANDIDATES = ("Observation_Date", "Date", "date", "OBS_DATE")
+
+
+def normalize_loaded(df: DataFrame, date_candidates: Sequence[str] = DATE_CANDIDATES) -> DataFrame:
+    """Normalise a reloaded clean table for the dashboard.
+
+    Takes the first present date column (error if none), parses it as yyyy-MM-dd,
+    recomputes Month, Month_Name and Year from it, defaults absent conservation
+    flags to false and recomputes At_Risk (null counting as false).
+    """
+    date_col = next((c for c in date_candidates if c in df.columns), None)
+    if date_col is None:
+        raise ValueError(f"no date column among {list(date_candidates)}")
+    date = F.try_to_date(F.col(date_col).cast("string"), "yyyy-MM-dd")
+    out = df.withColumn("Date", date)
+    out = out.withColumns({"Month": F.month("Date"), "Month_Name": month_abbreviation(F.month("Date")),
+                           "Year": F.year("Date")})
+    for flag in ("PIF_Watchlist_Status", "Regional_Stewardship_Status"):
+        if flag not in out.columns:
+            out = out.withColumn(flag, F.lit(False))
+        else:
+            out = out.withColumn(flag, text_flag(F.col(flag).cast("string"),
+                                                 schema.TRUE_SPELLINGS, schema.FALSE_SPELLINGS))
+    return flag_at_risk(out)
