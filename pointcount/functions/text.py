@@ -18,6 +18,9 @@ INTEGRAL_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 # Time of day H:mm:ss or HH:mm:ss with hour 0-23.
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+# The white space characters a regular expression's \s matches: space, tab,
+# line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -25,8 +28,12 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove leading and trailing white space (any kind, not only spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (any kind, not only spaces).
+
+    A character-set trim rather than a regular expression: it is one linear scan
+    from each end of the text.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def trim_spaces(c) -> Column:
@@ -70,12 +77,9 @@ def iso_date_prefix(c) -> Column:
 def time_text(c) -> Column:
     """Zero-padded 'HH:mm:ss' for trimmed H:mm:ss or HH:mm:ss text; anything else is null."""
     t = strip(c)
-    return F.when(
-        t.rlike(TIME_PATTERN),
-        F.concat(F.lpad(F.regexp_extract(t, TIME_PATTERN, 1), 2, "0"), F.lit(":"),
-                 F.regexp_extract(t, TIME_PATTERN, 2), F.lit(":"),
-                 F.regexp_extract(t, TIME_PATTERN, 3)),
-    )
+    # A matching text is 'H:mm:ss' or 'HH:mm:ss', so left-padding to eight
+    # characters zero-pads the hour and leaves the rest as it is.
+    return F.when(t.rlike(TIME_PATTERN), F.lpad(t, 8, "0"))
 
 
 def hour_of(time_col) -> Column:

@@ -31,9 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, key: str = "row_id", min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table landed as a few large files (or one row group) is read by a few tasks,
+    and every row-local parsing step would then run on those few cores. Such a scan
+    is hash-partitioned on its unique row key to the session's default parallelism:
+    a unique key spreads evenly, and unlike a round-robin split it needs no sort to
+    stay deterministic when a task is retried. A scan of many files already has
+    enough partitions and is returned unchanged, so a large input pays no extra
+    shuffle. Filters and column pruning still reach the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def read_detections(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Both habitat detection tables keyed by habitat label."""
-    return {habitat: read_table(spark, data_dir, name)
+    """Both habitat detection tables keyed by habitat label, spread over the cores."""
+    return {habitat: spread(read_table(spark, data_dir, name))
             for name, habitat in HABITAT_TABLES.items()}
 
 
