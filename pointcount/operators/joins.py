@@ -18,15 +18,16 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def bounded_lookup(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Materialise a small table on the driver when it has at most `max_rows` rows.
 
-    Returns `(frame, is_small)`. A small table comes back as a local relation, so
-    later plans neither recompute it nor guess its size. A larger table is returned
-    unchanged, to be joined with a shuffle.
+    Returns `(frame, is_small)`. A small table comes back as a local relation built
+    from Arrow batches, so later plans neither recompute it nor guess its size, and
+    broadcasting it runs no job. A larger table is returned unchanged, to be joined
+    with a shuffle.
     """
-    rows = table.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    batch = table.limit(max_rows + 1).toArrow()
+    if batch.num_rows > max_rows:
         return table, False
     spark = table.sparkSession
-    return spark.createDataFrame(rows, table.schema), True
+    return spark.createDataFrame(batch, table.schema), True
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",

@@ -20,6 +20,7 @@ from pointcount import schema
 from pointcount.functions.labels import season_of_month
 from pointcount.functions.text import blank_to_null, integral_value, iso_date_prefix
 from pointcount.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_lookup, join_small
+from pointcount.session import shared_work_dir
 
 UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
 
@@ -125,15 +126,22 @@ def build_dim_observer(stg: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- fact
 
 def number_rows(df: DataFrame, order_col: str = "row_id", out: str = "Observation_ID",
-                tie_break: Sequence[str] = (HABITAT,), bucket: int = 1 << 20,
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                tie_break: Sequence[str] = (HABITAT,), bucket: int | None = None,
+                max_bucket: int = 1 << 20, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Number rows 1..n in `order_col` order without a single-partition window.
 
     Rows fall into fixed-width buckets of the order column; bucket sizes give each
     bucket's offset (a running sum over bucket rows only), and a row_number within
-    the bucket finishes the number. A bucket holds at most `bucket` distinct
-    order values, so no task receives an unbounded group.
+    the bucket finishes the number. Unless `bucket` is given, the width comes from
+    the order column's range: narrow enough for at least eight buckets per core,
+    never wider than `max_bucket` values, so no task receives an unbounded group
+    and a small table is still numbered by every core.
     """
+    if bucket is None:
+        lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        span = 1 if lo is None else hi - lo + 1
+        bucket = max(1, min(max_bucket, -(-span // (8 * cores))))
     b = F.floor(F.col(order_col) / F.lit(bucket)).cast("long")
     keyed = df.withColumn("_bucket", b)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
@@ -208,10 +216,31 @@ class Star:
                 "dim_observer": self.dim_observer, "fact_observations": self.fact}
 
 
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame once under the shared checkpoint folder and read it back.
+
+    The star's dimensions and fact table each scan the clean rows; without a
+    written copy every scan would re-parse the raw text, and the fact's load filter
+    would be rewritten through every cleaning expression down to the raw scan.
+    The written table is computed once, in parallel; later scans read typed
+    columns with pruning, and a lost executor recomputes from the written files
+    rather than from the raw tables.
+    """
+    spark = df.sparkSession
+    path = shared_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_star(clean: DataFrame, parks: DataFrame, loaded_at: dt.datetime | None = None,
-               with_ids: bool = True) -> Star:
-    """Stage the clean rows and build every dimension and the fact table (lazily)."""
+               with_ids: bool = True, materialize: bool = True) -> Star:
+    """Stage the clean rows and build every dimension and the fact table (lazily).
+
+    With `materialize`, the clean rows are written once first (see `written_copy`).
+    """
     spark = clean.sparkSession
+    if materialize:
+        clean = written_copy(clean, "clean-rows")
     stg = stage_clean(clean)
     observers, _ = bounded_lookup(build_dim_observer(stg))
     return Star(stg=stg, dim_admin_unit=build_dim_admin_unit(parks), dim_date=build_dim_date(spark),

@@ -21,7 +21,7 @@ from pointcount.operators.align import align_habitats
 from pointcount.operators.dedup import dedup_by_key, dedup_exact
 from pointcount.operators.joins import join_small
 from pointcount.operators.profile import null_profile
-from pointcount.session import shared_work_dir
+from pointcount.session import remove_work_dir, shared_work_dir
 from pointcount.sources import catalog
 from pointcount.sources.csv import read_clean_csv, read_text_csv, write_clean_csv
 from pointcount.sources.tables import read_detections, read_parks, read_sheets
@@ -38,6 +38,8 @@ class CleanReport:
     capped_rows: int = 0
     filled_humidity: int = 0
     null_profile: list = field(default_factory=list)
+    rows_before_dedup: int | None = None
+    rows_after_exact_dedup: int | None = None
 
 
 def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
@@ -46,7 +48,10 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
 
     Sheets without detection rows contribute nothing by construction. The table is
     partitioned by habitat. With `dedup`, exact repeats and then key repeats are
-    removed after cleaning (statistics are taken before de-duplication).
+    removed after cleaning (statistics are taken before de-duplication); the clean
+    rows and the exact-deduplicated rows are each written once as working copies,
+    so the row counts around each step are read from written files instead of
+    recomputing the cleaning, and the copies are removed after the final write.
     """
     aligned = align_habitats(read_detections(spark, data_dir))
     parsed = C.parse_fields(aligned)
@@ -58,14 +63,29 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
         (F.col("_t_raw").isNotNull() & (F.col("_t_raw") != F.col("Temperature"))).alias("_capped"),
         (F.col("_h_raw").isNull() & F.col("Humidity").isNotNull()).alias("_filled"))
     result = flagged.drop("_capped", "_filled")
+    before = after_exact = None
+    copies = []
     if dedup:
-        result = dedup_by_key(dedup_exact(result))
+        copies = [shared_work_dir(spark, "clean-before-dedup"), shared_work_dir(spark, "clean-exact-dedup")]
+        result.write.mode("errorifexists").parquet(copies[0])
+        result = spark.read.parquet(copies[0])
+        before = result.count()
+        dedup_exact(result).write.mode("errorifexists").parquet(copies[1])
+        result = spark.read.parquet(copies[1])
+        after_exact = result.count()
+        result = dedup_by_key(result)
     result.write.mode("errorifexists").partitionBy(HABITAT).parquet(out_dir)
     written = spark.read.parquet(out_dir)
+    for path in copies:
+        remove_work_dir(spark, path)
     counts = flagged.agg(F.count_if("_capped").alias("capped"), F.count_if("_filled").alias("filled")).first()
     report = CleanReport(rows=written.count(), fences=[r.asDict() for r in stats.fences.collect()],
                          capped_rows=counts["capped"], filled_humidity=counts["filled"],
-                         null_profile=[tuple(r) for r in null_profile(written).collect()])
+                         null_profile=[tuple(r) for r in null_profile(written).collect()],
+                         rows_before_dedup=before, rows_after_exact_dedup=after_exact)
+    if dedup:
+        log.info("de-duplication: %d rows before, %d after exact, %d after key",
+                 before, after_exact, report.rows)
     log.info("clean table: %s", report)
     return report
 
@@ -84,14 +104,9 @@ def clean_survey_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_survey_workbooks_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job with de-duplication on; logs row counts around each step."""
-    from pointcount.plans.inputs import clean_rows
     out = shared_work_dir(spark, "clean-dedup")
     write_clean_table(spark, data_dir, out, dedup=True)
-    written = read_clean_table(spark, out)
-    before = clean_rows(spark, data_dir)
-    log.info("de-duplication: %d rows before, %d after exact, %d after key",
-             before.count(), dedup_exact(before).count(), written.count())
-    return written
+    return read_clean_table(spark, out)
 
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +195,7 @@ def merge_workbooks(spark: SparkSession, data_dir: str, target: str,
     if batch.isEmpty():
         return 0
     clean = C.clean_observations(batch, READER_CARRY)
-    stg = W.stage_clean(clean, carry=READER_CARRY)
+    stg = W.stage_clean(W.written_copy(clean, "merge-batch"), carry=READER_CARRY)
     observers = _extend_observers(spark, stg, f"{dims_dir}/dim_observer")
     fact = W.build_fact(stg, observers, with_ids=False).drop("Observation_ID")
     keyed = join_small(fact, stg.select("row_id", "source_file", "sheet_row", "file_modified_at"),

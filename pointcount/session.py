@@ -63,3 +63,18 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one job run."""
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a working folder that this run created with `shared_work_dir`.
+
+    Only paths under the shared checkpoint folder are accepted, so a path that came
+    from elsewhere is never removed.
+    """
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    if not path.startswith(base + "/"):
+        raise ValueError(f"{path} is not a working folder under {base}")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
