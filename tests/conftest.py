@@ -31,3 +31,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return str(data_root() / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return str(data_root() / "odd")

@@ -35,6 +35,23 @@ def test_dedup_keeps_lowest_row_id(spark):
     assert [r[0] for r in dedup_by_key(dedup_exact(df)).select("row_id").collect()] == [2]
 
 
+def test_dedup_job_counts_and_rows(spark, odd_dir):
+    from pathlib import Path
+
+    from pointcount.session import ensure_checkpoint_dir, shared_work_dir
+    clean = clean_rows(spark, odd_dir)
+    out = shared_work_dir(spark, "dedup-test")
+    report = jobs.write_clean_table(spark, odd_dir, out, dedup=True)
+    assert report.rows_before_dedup == clean.count()
+    assert report.rows_after_exact_dedup == dedup_exact(clean).count()
+    written = jobs.read_clean_table(spark, out)
+    assert report.rows == written.count()
+    assert sorted(r[0] for r in written.select("row_id").collect()) == \
+        sorted(r[0] for r in deduplicate(clean).select("row_id").collect())
+    base = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    assert not list(base.glob("clean-before-dedup-*")) and not list(base.glob("clean-exact-dedup-*"))
+
+
 def test_csv_round_trip_with_awkward_text(spark, small_dir):
     clean = clean_rows(spark, small_dir)
     # Made-up notes for the test: commas, quotes, a long text and non-ASCII names.

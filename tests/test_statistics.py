@@ -100,6 +100,31 @@ def test_number_rows_matches_sorted_order(spark):
     assert got == {v: i + 1 for i, v in enumerate(sorted(ids))}
 
 
+def test_number_rows_default_width_with_gaps_and_ties(spark):
+    # Sparse ids, a repeated id (split by habitat) and a negative id.
+    rows = [(5, "G"), (5, "F"), (-3, "F"), (10_000_000, "F"), (77, "G"), (2, "F"), (3_000_001, "G")]
+    df = spark.createDataFrame(rows, "row_id bigint, Habitat_Source string")
+    got = sorted((r["row_id"], r["Habitat_Source"], r["Observation_ID"])
+                 for r in number_rows(df).collect())
+    expected = [(rid, hab, i + 1) for i, (rid, hab) in enumerate(sorted(rows))]
+    assert got == expected
+
+
+def test_number_rows_empty(spark):
+    df = spark.createDataFrame([], "row_id bigint, Habitat_Source string")
+    assert number_rows(df).count() == 0
+
+
+def test_spread_keeps_rows_and_widens_scan(spark):
+    from pointcount.sources.tables import spread
+    df = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "row_id")
+    wide = spread(df, min_partitions=4)
+    assert wide.rdd.getNumPartitions() == 4
+    assert sorted(r[0] for r in wide.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=8).withColumnRenamed("id", "row_id")
+    assert spread(many, min_partitions=4) is many
+
+
 def test_histogram_counts_sum(spark, small_dir):
     from pointcount.plans.inputs import clean_rows
     obs = clean_rows(spark, small_dir)
