@@ -19,6 +19,7 @@ from pointcount.operators import temporal as A
 from pointcount.operators.clean import coerce_numeric
 from pointcount.operators.ranking import with_position
 from pointcount.plans.inputs import aligned_rows, clean_rows, parks
+from pointcount.sources.tables import read_detections, read_sheets
 
 UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
 
@@ -44,6 +45,11 @@ def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.describe_table(clean_rows(spark, data_dir).drop("row_id"))
 
 
+def empty_sheet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheets listed as delivered that hold no detection rows, per workbook and park."""
+    return P.empty_sheets(read_sheets(spark, data_dir), read_detections(spark, data_dir))
+
+
 def preprocessing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row quality report at the end of cleaning."""
     return P.quality_report(clean_rows(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointcount.functions.stats import correlation_p_value, regularized_incomplete_beta
 from pointcount.operators import environment as E
@@ -133,3 +134,19 @@ def test_histogram_counts_sum(spark, small_dir):
     expected = {r[0]: r[1] for r in obs.where("Temperature IS NOT NULL")
                 .groupBy("Habitat_Source").count().collect()}
     assert totals == expected
+
+
+def test_empty_sheets_by_habitat(spark):
+    from pointcount.operators.profile import empty_sheets
+    sheets = spark.createDataFrame(
+        [(1, "a.xlsx", "P1", "Forest", None), (2, "a.xlsx", "P2", "Forest", "bot"),
+         (3, "b.xlsx", "P1", "Grassland", None), (4, "b.xlsx", "P3", "Grassland", "x")],
+        "sheet_id bigint, source_file string, Source_Sheet string, Habitat_Source string, "
+        "uploaded_by string").withColumn("file_modified_at", F.lit(None).cast("timestamp_ntz"))
+    det = "row_id bigint, source_file string, Source_Sheet string"
+    forest = spark.createDataFrame([(1, "a.xlsx", "P1"), (2, "a.xlsx", "P1"), (3, "b.xlsx", "P3")], det)
+    grass = spark.createDataFrame([(4, "b.xlsx", "P1")], det)
+    got = sorted(r["sheet_id"] for r in
+                 empty_sheets(sheets, {"Forest": forest, "Grassland": grass}).collect())
+    # P2 has no rows; b.xlsx/P3 has rows only in the forest table, so its grassland sheet is empty.
+    assert got == [2, 4]
