@@ -32,18 +32,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str = "row_id", min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that would leave most of the cluster's cores idle.
 
     A table landed as a few large files (or one row group) is read by a few tasks,
-    and every row-local parsing step would then run on those few cores. Such a scan
-    is hash-partitioned on its unique row key to the session's default parallelism:
-    a unique key spreads evenly, and unlike a round-robin split it needs no sort to
-    stay deterministic when a task is retried. A scan of many files already has
-    enough partitions and is returned unchanged, so a large input pays no extra
-    shuffle. Filters and column pruning still reach the scan.
+    and every row-local parsing step would then run on those few cores. A scan with
+    fewer partitions than half the session's default parallelism is
+    hash-partitioned on its unique row key to that parallelism: a unique key
+    spreads evenly, and unlike a round-robin split it needs no sort to stay
+    deterministic when a task is retried. Any larger scan is returned unchanged, so
+    a large input never pays a shuffle of its raw rows for a small gain. Filters and
+    column pruning still reach the scan.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if 2 * df.rdd.getNumPartitions() > target:
         return df
     return df.repartition(target, key)
 

@@ -122,7 +122,7 @@ def test_spread_keeps_rows_and_widens_scan(spark):
     wide = spread(df, min_partitions=4)
     assert wide.rdd.getNumPartitions() == 4
     assert sorted(r[0] for r in wide.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=8).withColumnRenamed("id", "row_id")
+    many = spark.range(0, 1000, numPartitions=3).withColumnRenamed("id", "row_id")
     assert spread(many, min_partitions=4) is many
 
 
