@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 MARK = "▁"  # stands for a space within pieces
 WORDS = re.compile(" *[^ ]+| +")
 # Distinct words remembered by a task; longer words than this aren't kept.
-REMEMBERED, LONGEST = 300_000, 40
-# Characters encoded at a time.
-TOGETHER = 4_000_000
+REMEMBERED, LONGEST = 200_000, 40
+# Characters looked at, and new words encoded, at a time; an encoder's answers are large.
+TOGETHER, NEW_WORDS = 1_000_000, 10_000
 # Piece types of the protobuf.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
@@ -106,15 +106,13 @@ class PieceModel:
             return [np.frombuffer(b, dtype=np.int32) for b in self._encode_new(texts)]
         words = [WORDS.findall(" " + t) if t else [] for t in texts]
         new = list({w for ws in words for w in ws if w not in self.known})
-        ids = dict(zip(new, self._encode_new(new)))
+        ids = {w: b for i in range(0, len(new), NEW_WORDS)
+               for w, b in zip(new[i:i + NEW_WORDS], self._encode_new(new[i:i + NEW_WORDS]))}
+        encoded = [np.frombuffer(b"".join([self.known[w] if w in self.known else ids[w] for w in ws]), dtype=np.int32)
+                   for ws in words]
         if len(self.known) < REMEMBERED:
             self.known.update((w, b) for w, b in ids.items() if len(w) <= LONGEST)
-            look = self.known.get
-            return [np.frombuffer(b"".join([look(w) if w in self.known else ids[w] for w in ws]), dtype=np.int32)
-                    for ws in words]
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] if w in known else ids[w] for w in ws]), dtype=np.int32)
-                for ws in words]
+        return encoded
 
     @cached_property
     def surfaces(self) -> list[bytes]:
