@@ -15,7 +15,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Integral number, optionally with a zero fraction such as "2019.0".
 INTEGRAL_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 # ISO calendar date, optionally followed by a space and a time of day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 # Time of day H:mm:ss or HH:mm:ss with hour 0-23.
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
 # The white space characters a regular expression's \s matches: space, tab,

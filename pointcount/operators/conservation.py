@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointcount.functions.text import strip
 from pointcount.functions.aggregates import count_where, distinct_where
 from pointcount.functions.numeric import percent, ratio
 from pointcount.operators.ranking import with_position
@@ -90,7 +91,7 @@ def observer_species_bias(obs: DataFrame) -> DataFrame:
     Detections are first reduced to one count per (observer, species); observer,
     species and grand totals are windows over those aggregated rows.
     """
-    observer = F.regexp_replace(F.col("Observer"), r"^\s+|\s+$", "")
+    observer = strip("Observer")
     pairs = (obs.where(F.col("Observer").isNotNull() & F.col("Common_Name").isNotNull())
              .groupBy(observer.alias("Observer"), "Common_Name")
              .agg(F.count(F.lit(1)).alias("Observations")))

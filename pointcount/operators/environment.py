@@ -16,7 +16,7 @@ from pointcount.functions.labels import order_of
 from pointcount.functions.numeric import percent, ratio, round_half_even
 from pointcount.functions.stats import p_value
 from pointcount.operators.joins import join_small
-from pointcount.operators.ranking import with_position
+from pointcount.operators.ranking import order_by_category, with_position
 
 UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
 
@@ -132,19 +132,31 @@ def sky_impact(obs: DataFrame) -> DataFrame:
             .agg(F.count("Common_Name").alias("Named_Observations"), richness().alias("Species")))
 
 
-def wind_by_habitat(obs: DataFrame, order: Sequence[str] = schema.WIND_ORDER) -> DataFrame:
-    """Detections per wind class and habitat, with the wind-strength position."""
-    return (obs.where(F.col(HABITAT).isNotNull())
-            .groupBy("Wind_Category", HABITAT).agg(F.count(F.lit(1)).alias("Observations"))
-            .withColumn("Wind_Order", order_of("Wind_Category", order)))
+def wind_by_habitat(obs: DataFrame, order: Sequence[str] = schema.WIND_ORDER,
+                    listed_only: bool = False) -> DataFrame:
+    """Detections per wind class and habitat, with the wind-strength position.
+
+    With `listed_only`, classes missing from `order` drop out and rows come in its order.
+    """
+    counts = (obs.where(F.col(HABITAT).isNotNull())
+              .groupBy("Wind_Category", HABITAT).agg(F.count(F.lit(1)).alias("Observations")))
+    if listed_only:
+        return order_by_category(counts, "Wind_Category", order, "Wind_Order")
+    return counts.withColumn("Wind_Order", order_of("Wind_Category", order))
 
 
 def disturbance_impact(obs: DataFrame,
-                       order: Sequence[str] = schema.DISTURBANCE_ORDER) -> DataFrame:
-    """Named detections and richness per disturbance level, with the severity position."""
-    return (obs.groupBy("Disturbance_Level")
-            .agg(F.count("Common_Name").alias("Named_Observations"), richness().alias("Species"))
-            .withColumn("Level_Order", order_of("Disturbance_Level", order)))
+                       order: Sequence[str] = schema.DISTURBANCE_ORDER,
+                       listed_only: bool = False) -> DataFrame:
+    """Named detections and richness per disturbance level, with the severity position.
+
+    With `listed_only`, levels missing from `order` drop out and rows come in its order.
+    """
+    counts = obs.groupBy("Disturbance_Level").agg(
+        F.count("Common_Name").alias("Named_Observations"), richness().alias("Species"))
+    if listed_only:
+        return order_by_category(counts, "Disturbance_Level", order, "Level_Order")
+    return counts.withColumn("Level_Order", order_of("Disturbance_Level", order))
 
 
 def unit_temperature_richness(obs: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pointcount import schema
 from pointcount.functions.aggregates import richness
-from pointcount.operators.joins import bounded_lookup, join_small
+from pointcount.operators.joins import join_small
 from pointcount.operators.ranking import top_k
+from pointcount.sources.tables import HABITAT_TABLES
 
 UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
 
@@ -54,15 +55,13 @@ def habitat_preference(obs: DataFrame, k: int = 12) -> DataFrame:
     """Detections per habitat for the k most seen species, zero-filled.
 
     The top species are a top-k over per-species counts; the species x habitat
-    counts are pivoted on the habitats present (a short, checked list) and
+    counts are pivoted on the survey's habitats and
     unpivoted back, which fills the zeros without pairing rows.
     """
     named = obs.where(F.col("Common_Name").isNotNull())
     top = top_k(_counts(named, "Common_Name"), "Observations", ["Common_Name"], k,
                 rank_col="Species_Rank").select("Common_Name", "Species_Rank")
-    habitats, _ = bounded_lookup(
-        obs.where(F.col(HABITAT).isNotNull()).select(HABITAT).distinct(), 10_000)
-    labels = sorted(r[HABITAT] for r in habitats.collect())
+    labels = sorted(HABITAT_TABLES.values())
     counts = (join_small(named.where(F.col(HABITAT).isNotNull()), top.select("Common_Name"),
                          on="Common_Name", how="left_semi")
               .groupBy("Common_Name").pivot(HABITAT, labels).agg(F.count(F.lit(1))))
@@ -70,18 +69,19 @@ def habitat_preference(obs: DataFrame, k: int = 12) -> DataFrame:
     filled = wide.select("Common_Name", "Species_Rank",
                          *[F.coalesce(F.col(f"`{h}`"), F.lit(0)).cast("bigint").alias(h)
                            for h in labels])
-    if not labels:
-        return filled.select("Common_Name", F.lit(None).cast("string").alias(HABITAT),
-                             F.lit(0).cast("bigint").alias("Observations"),
-                             "Species_Rank").where(F.lit(False))
     long = filled.unpivot(["Common_Name", "Species_Rank"], labels, HABITAT, "Observations")
     return long.select("Common_Name", HABITAT, "Observations", "Species_Rank")
 
 
-def sex_distribution(obs: DataFrame, k: int = 10, labels=schema.SEX_LABELS) -> DataFrame:
-    """Detections by sex for the k most seen species among sexed records."""
+def sex_distribution(obs: DataFrame, k: int = 10, labels=schema.SEX_LABELS,
+                     rank_all: bool = False) -> DataFrame:
+    """Detections by sex for the k most seen species among sexed records.
+
+    With `rank_all`, the k species are those most seen in all records; one without any
+    sexed record then has no row.
+    """
     kept = obs.where(F.col("Sex").isin(*labels) & F.col("Common_Name").isNotNull())
-    top = top_k(_counts(kept, "Common_Name"), "Observations", ["Common_Name"], k,
+    top = top_k(_counts(obs if rank_all else kept, "Common_Name"), "Observations", ["Common_Name"], k,
                 rank_col=None).select("Common_Name")
     return (join_small(kept, top, on="Common_Name", how="left_semi")
             .groupBy("Common_Name", "Sex").agg(F.count(F.lit(1)).alias("Observations")))

@@ -171,7 +171,8 @@ def method_dense_rank(fact: DataFrame, dim_plot: DataFrame) -> DataFrame:
 
 def observers_above_average(fact: DataFrame, dim_observer: DataFrame) -> DataFrame:
     """Observers whose detection count exceeds the mean per observer (mean truncated)."""
-    rows = join_small(fact.select("Observer_ID"), dim_observer, on="Observer_ID", how="inner")
+    rows = join_small(fact.select(F.col("Observer").alias("Observer_Name")), dim_observer.select("Observer_Name"),
+                      on="Observer_Name", how="inner")
     per = rows.groupBy("Observer_Name").agg(F.count(F.lit(1)).alias("total_obs"))
     mean = F.avg("total_obs").over(Window.partitionBy())
     return (per.withColumn("_mean", mean).where(F.col("total_obs") > F.col("_mean"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DateType
 
 from pointcount import schema
 from pointcount.functions.labels import season_of_month
-from pointcount.functions.text import blank_to_null, integral_value, iso_date_prefix
+from pointcount.functions.text import blank_to_null, date_value, integral_value, iso_date_prefix
 from pointcount.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_lookup, join_small
 from pointcount.session import shared_work_dir
 
@@ -58,6 +58,20 @@ def filter_required(stg: DataFrame, required: Sequence[str] = REQUIRED_FOR_LOAD)
     return stg.where(cond)
 
 
+def rejected_rows(aligned: DataFrame) -> DataFrame:
+    """The sheet rows that can't load, as typed, with an array `Faults` of (Column, Problem, Value).
+
+    A value is missing if it is null or only spaces; a date or year is invalid if cleaning
+    gets nothing from other text.
+    """
+    invalid = {"Date": date_value("Date").isNull(), "Year": integral_value("Year", "int").isNull()}
+    faults = [F.when(blank_to_null(c).isNull(), F.lit("missing")).when(invalid.get(c, F.lit(False)), F.lit("invalid"))
+              for c in (UNIT, "Plot_Name", "AOU_Code", "Observer", "Date", "Year")]
+    listed = F.array(*[F.struct(F.lit(c).alias("Column"), problem.alias("Problem"), F.col(c).alias("Value"))
+                       for c, problem in zip((UNIT, "Plot_Name", "AOU_Code", "Observer", "Date", "Year"), faults)])
+    return aligned.withColumn("Faults", F.filter(listed, lambda f: f["Problem"].isNotNull())).where(F.size("Faults") > 0)
+
+
 # --------------------------------------------------------------------------- dimensions
 
 def build_dim_admin_unit(parks: DataFrame) -> DataFrame:
@@ -155,12 +169,13 @@ def number_rows(df: DataFrame, order_col: str = "row_id", out: str = "Observatio
 
 
 def build_fact(stg: DataFrame, dim_observer: DataFrame, loaded_at: dt.datetime | None = None,
-               with_ids: bool = True) -> DataFrame:
+               with_ids: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Observation fact rows: required staged rows, typed, with surrogate keys.
 
     Observation_ID numbers the loading rows 1..n by row_id (skipped when
     `with_ids` is false, for analyses that do not need it). Observer_ID comes
     from the observer dimension by name. Loaded_At is one timestamp for the load.
+    Staged columns named in `carry` come last, unchanged.
     """
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
     rows = filter_required(stg)
@@ -191,7 +206,7 @@ def build_fact(stg: DataFrame, dim_observer: DataFrame, loaded_at: dt.datetime |
         "Sky", "Sky_Clean", "Wind", "Wind_Category", "Disturbance", "Disturbance_Level",
         F.coalesce(flag("At_Risk"), F.lit(False)).alias("At_Risk"),
         F.lit(loaded_at).cast("timestamp").alias("Loaded_At"),
-        "Source_Sheet")
+        "Source_Sheet", *carry)
     if not with_ids:
         return fact.withColumn("Observation_ID", F.lit(None).cast("bigint")).select(
             "Observation_ID", *[c for c in fact.columns])
@@ -199,6 +214,35 @@ def build_fact(stg: DataFrame, dim_observer: DataFrame, loaded_at: dt.datetime |
     return numbered.select("Observation_ID", *[c for c in fact.columns])
 
 
+def typed_fact(clean: DataFrame) -> DataFrame:
+    """The rows of `build_fact` typed straight from clean rows, for analyses.
+
+    It has no surrogate ids but the observer's name, and no load time. Nothing is written
+    or collected, so a query reads only the columns it uses. Weather columns that `clean`
+    lacks are left out.
+    """
+    def text(c):
+        return blank_to_null(c).alias(c)
+
+    def number(c, kind):
+        return F.col(c).try_cast(kind).alias(c)
+
+    date = F.col("Date")
+    required = date.isNotNull() & F.col("Year").isNotNull()
+    for c in (UNIT, "Plot_Name", "AOU_Code", "Observer", HABITAT):
+        required = required & (F.trim(c) != "")
+    weather = [number(c, "decimal(5,1)") for c in ("Temperature", "Humidity") if c in clean.columns]
+    return clean.where(required).select(
+        "row_id", text(UNIT), text("Plot_Name"),
+        (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int").alias("Date_Key"),
+        text("Observer"), text("AOU_Code"), HABITAT, number("Year", "smallint"), number("Visit", "smallint"),
+        text("Interval_Length"), number("Interval_Mid_Min", "decimal(5,2)"), text("ID_Method"),
+        "Start_Time", "End_Time", number("Start_Hour", "smallint"), "Season", text("Distance"),
+        number("Distance_Rank", "smallint"), "Flyover_Observed", text("Sex"), "Previously_Obs",
+        "Initial_Three_Min_Cnt", *weather, text("Sky"), "Sky_Clean", text("Wind"), "Wind_Category",
+        text("Disturbance"), "Disturbance_Level", "At_Risk", text("Source_Sheet"))
+
+
 @dataclass
 class Star:
     """The staged rows, five dimensions and the fact table of one load."""
@@ -249,6 +293,14 @@ def build_star(clean: DataFrame, parks: DataFrame, loaded_at: dt.datetime | None
                 fact=build_fact(stg, observers, loaded_at, with_ids=with_ids))
 
 
+def read_star(clean: DataFrame, parks: DataFrame) -> Star:
+    """The star for analyses that show no surrogate ids: lazy, without any written copy."""
+    stg = stage_clean(clean, [c for c in schema.CLEAN_COLUMNS if c in clean.columns])
+    return Star(stg=stg, dim_admin_unit=build_dim_admin_unit(parks), dim_date=build_dim_date(clean.sparkSession),
+                dim_species=build_dim_species(stg), dim_plot=build_dim_plot(stg),
+                dim_observer=build_dim_observer(stg), fact=typed_fact(clean))
+
+
 # --------------------------------------------------------------------------- checks
 
 def table_row_counts(star: Star) -> DataFrame:
@@ -285,12 +337,12 @@ PRIMARY_KEYS = {"dim_admin_unit": UNIT, "dim_species": "AOU_Code", "dim_plot": "
                 "dim_observer": "Observer_ID", "dim_date": "Date_Key",
                 "fact_observations": "Observation_ID"}
 NOT_NULL = {
-    "dim_admin_unit": [],
-    "dim_species": ["Common_Name", "Scientific_Name", "PIF_Watchlist_Status",
+    "dim_admin_unit": [UNIT],
+    "dim_species": ["AOU_Code", "Common_Name", "Scientific_Name", "PIF_Watchlist_Status",
                     "Regional_Stewardship_Status"],
-    "dim_plot": [UNIT, "Location_Type"],
+    "dim_plot": ["Plot_Name", UNIT, "Location_Type"],
     "dim_observer": ["Observer_Name"],
-    "dim_date": ["Date_Value", "Year", "Month", "Month_Name", "Quarter", "Season", "Day_of_Week"],
+    "dim_date": ["Date_Key", "Date_Value", "Year", "Month", "Month_Name", "Quarter", "Season", "Day_of_Week"],
     "fact_observations": [UNIT, "Plot_Name", "Date_Key", "Observer_ID", "AOU_Code", HABITAT,
                           "Year", "At_Risk", "Loaded_At"],
 }

@@ -15,10 +15,11 @@ from pointcount.operators import filters as FL
 from pointcount.operators import geo as G
 from pointcount.operators import profile as P
 from pointcount.operators import species as S
+from pointcount.operators import surveys as SV
 from pointcount.operators import temporal as A
 from pointcount.operators.clean import coerce_numeric
 from pointcount.operators.ranking import with_position
-from pointcount.plans.inputs import aligned_rows, clean_rows, parks
+from pointcount.plans.inputs import aligned_rows, clean_rows, detections, parks
 from pointcount.sources.tables import read_detections, read_sheets
 
 UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
@@ -27,7 +28,7 @@ UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
 # ------------------------------------------------------------------ profiling
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the clean detections."""
-    return P.kpi_summary(clean_rows(spark, data_dir))
+    return P.kpi_summary(detections(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each habitat, detection method, interval and distance band."""
-    return P.value_counts(clean_rows(spark, data_dir))
+    return P.value_counts(detections(spark, data_dir))
 
 
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def empty_sheet_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocessing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row quality report at the end of cleaning."""
-    return P.quality_report(clean_rows(spark, data_dir))
+    return P.quality_report(detections(spark, data_dir))
 
 
 def eda_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,32 +64,32 @@ def eda_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ temporal
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per calendar month, peak month flagged."""
-    return A.monthly_counts(clean_rows(spark, data_dir))
+    return A.monthly_counts(detections(spark, data_dir))
 
 
 def year_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year x month grid of detection counts."""
-    return A.year_month_pivot(clean_rows(spark, data_dir))
+    return A.year_month_pivot(detections(spark, data_dir))
 
 
 def season_by_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per season and habitat."""
-    return A.season_by_habitat(clean_rows(spark, data_dir))
+    return A.season_by_habitat(detections(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per start hour, peak hour flagged."""
-    return A.hourly_activity(clean_rows(spark, data_dir))
+    return A.hourly_activity(detections(spark, data_dir))
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named detections and richness per year and habitat."""
-    return A.yearly_trend(clean_rows(spark, data_dir))
+    return A.yearly_trend(detections(spark, data_dir))
 
 
 def unit_richness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Richness per park unit and habitat, richest first."""
-    return A.unit_richness(clean_rows(spark, data_dir))
+    return A.unit_richness(detections(spark, data_dir))
 
 
 def unit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +99,12 @@ def unit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def richness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Habitat -> unit richness hierarchy, parents summing their units."""
-    return A.richness_rollup(clean_rows(spark, data_dir))
+    return A.richness_rollup(detections(spark, data_dir))
 
 
 def shannon_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shannon index per park unit and habitat, most diverse first."""
-    return E.shannon_diversity(clean_rows(spark, data_dir))
+    return E.shannon_diversity(detections(spark, data_dir))
 
 
 def park_diversity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +119,27 @@ def park_diversity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "Avg_Humidity", "Shannon_H", "Position")
 
 
+# ------------------------------------------------------------------ surveys
+def observer_effort_by_park(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surveys and detections per observer, park and season."""
+    return SV.observer_effort(detections(spark, data_dir))
+
+
+def species_population_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change of each species' detections per survey in each habitat."""
+    return SV.population_trends(detections(spark, data_dir))
+
+
+def survey_conditions_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detections and species per survey at each level of wind and disturbance."""
+    return SV.conditions_effect(detections(spark, data_dir))
+
+
+def species_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything counted about each species, in one row."""
+    return SV.species_scorecard(detections(spark, data_dir))
+
+
 # ------------------------------------------------------------------ environment
 def describe_temperature_by_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of cleaned temperature per habitat."""
@@ -146,17 +168,17 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sky_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named detections and richness per sky class."""
-    return E.sky_impact(clean_rows(spark, data_dir))
+    return E.sky_impact(detections(spark, data_dir))
 
 
 def wind_by_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per wind class and habitat."""
-    return E.wind_by_habitat(clean_rows(spark, data_dir))
+    return E.wind_by_habitat(detections(spark, data_dir))
 
 
 def disturbance_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named detections and richness per disturbance level."""
-    return E.disturbance_impact(clean_rows(spark, data_dir))
+    return E.disturbance_impact(detections(spark, data_dir))
 
 
 def unit_temperature_richness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +188,7 @@ def unit_temperature_richness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flyover_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flyover percentage per park unit and habitat."""
-    return E.flyover_rate(clean_rows(spark, data_dir))
+    return E.flyover_rate(detections(spark, data_dir))
 
 
 def weather_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,12 +203,12 @@ def distance_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_far_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near (within 50 m) versus farther detections per species."""
-    return E.near_far_species(clean_rows(spark, data_dir))
+    return E.near_far_species(detections(spark, data_dir))
 
 
 def approx_richness_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based richness estimate per park unit and habitat."""
-    return E.approx_richness(clean_rows(spark, data_dir))
+    return E.approx_richness(detections(spark, data_dir))
 
 
 def approx_temperature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,42 +220,42 @@ def approx_temperature_quartiles(spark: SparkSession, data_dir: str) -> DataFram
 # ------------------------------------------------------------------ conservation
 def watchlist_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchlisted versus not watchlisted detections."""
-    return R.watchlist_share(clean_rows(spark, data_dir))
+    return R.watchlist_share(detections(spark, data_dir))
 
 
 def at_risk_species_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct at-risk species per park unit."""
-    return R.at_risk_species_by_unit(clean_rows(spark, data_dir))
+    return R.at_risk_species_by_unit(detections(spark, data_dir))
 
 
 def at_risk_vs_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-risk and safe rows and at-risk species per park unit and habitat."""
-    return R.at_risk_vs_safe(clean_rows(spark, data_dir))
+    return R.at_risk_vs_safe(detections(spark, data_dir))
 
 
 def at_risk_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """At-risk and safe row counts as status rows."""
-    return R.at_risk_long(clean_rows(spark, data_dir))
+    return R.at_risk_long(detections(spark, data_dir))
 
 
 def at_risk_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry of at-risk species per habitat."""
-    return R.at_risk_registry(clean_rows(spark, data_dir))
+    return R.at_risk_registry(detections(spark, data_dir))
 
 
 def conservation_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Species per conservation status class."""
-    return R.conservation_status_counts(clean_rows(spark, data_dir))
+    return R.conservation_status_counts(detections(spark, data_dir))
 
 
 def at_risk_species_by_observer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct at-risk species per observer."""
-    return R.at_risk_species_by_observer(clean_rows(spark, data_dir))
+    return R.at_risk_species_by_observer(detections(spark, data_dir))
 
 
 def observer_species_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observer-by-species shares against overall shares."""
-    return R.observer_species_bias(clean_rows(spark, data_dir))
+    return R.observer_species_bias(detections(spark, data_dir))
 
 
 # ------------------------------------------------------------------ geography
@@ -249,17 +271,17 @@ def conservation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def species_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the most seen species was recorded, per surveyed park."""
-    return G.species_range(clean_rows(spark, data_dir), parks(spark, data_dir))
+    return G.species_range(detections(spark, data_dir), parks(spark, data_dir))
 
 
 def habitat_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per park and habitat figures with habitat-offset map positions."""
-    return G.habitat_footprint(clean_rows(spark, data_dir), parks(spark, data_dir))
+    return G.habitat_footprint(detections(spark, data_dir), parks(spark, data_dir))
 
 
 def geo_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean position of the parks present in the detections."""
-    return G.geo_centroid(clean_rows(spark, data_dir), parks(spark, data_dir))
+    return G.geo_centroid(detections(spark, data_dir), parks(spark, data_dir))
 
 
 def scale_to_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,32 +301,32 @@ def attach_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ rankings
 def top_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most seen species."""
-    return S.top_species(clean_rows(spark, data_dir))
+    return S.top_species(detections(spark, data_dir))
 
 
 def top_at_risk_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 most recorded species codes among at-risk detections."""
-    return S.top_at_risk_codes(clean_rows(spark, data_dir))
+    return S.top_at_risk_codes(detections(spark, data_dir))
 
 
 def top_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 plots with most species."""
-    return S.top_plots(clean_rows(spark, data_dir))
+    return S.top_plots(detections(spark, data_dir))
 
 
 def top_species_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most seen species with their at-risk mark."""
-    return S.top_species_flagged(clean_rows(spark, data_dir))
+    return S.top_species_flagged(detections(spark, data_dir))
 
 
 def habitat_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per habitat for the 12 most seen species."""
-    return S.habitat_preference(clean_rows(spark, data_dir))
+    return S.habitat_preference(detections(spark, data_dir))
 
 
 def sex_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections by sex for the 10 most seen species among sexed records."""
-    return S.sex_distribution(clean_rows(spark, data_dir))
+    return S.sex_distribution(detections(spark, data_dir))
 
 
 # ------------------------------------------------------------------ dashboard
@@ -316,12 +338,12 @@ def filtered_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selectable values of the dashboard filters."""
-    return FL.filter_domains(clean_rows(spark, data_dir))
+    return FL.filter_domains(detections(spark, data_dir))
 
 
 def search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """First rows whose wind note contains 'leaves in motion'."""
-    return FL.search_text(clean_rows(spark, data_dir))
+    return FL.search_text(detections(spark, data_dir))
 
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:

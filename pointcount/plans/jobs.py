@@ -11,13 +11,13 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointcount import schema
 from pointcount.operators import clean as C
 from pointcount.operators import warehouse as W
-from pointcount.operators.align import align_habitats
+from pointcount.operators.align import align_habitats, union_sources
 from pointcount.operators.dedup import dedup_by_key, dedup_exact
 from pointcount.operators.joins import join_small
 from pointcount.operators.profile import null_profile
@@ -56,13 +56,16 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
     aligned = align_habitats(read_detections(spark, data_dir))
     parsed = C.parse_fields(aligned)
     stats = C.survey_statistics(parsed)
-    cleaned = C.apply_statistics(
-        parsed.withColumns({"_t_raw": F.col("Temperature"), "_h_raw": F.col("Humidity")}), stats)
-    flagged = cleaned.select(
-        "row_id", *schema.CLEAN_COLUMNS,
-        (F.col("_t_raw").isNotNull() & (F.col("_t_raw") != F.col("Temperature"))).alias("_capped"),
-        (F.col("_h_raw").isNull() & F.col("Humidity").isNotNull()).alias("_filled"))
-    result = flagged.drop("_capped", "_filled")
+    fences = stats.fences.select(HABITAT, "Lower_Fence", "Upper_Fence")
+    outside = ~F.col("Temperature").between(F.col("Lower_Fence"), F.col("Upper_Fence"))
+    marked = join_small(parsed, fences, on=HABITAT).withColumns(
+        {"_capped": outside, "_unfilled": F.col("Humidity").isNull()})
+    # Both counts are taken while the rows are written.
+    counts = Observation("cleaning")
+    result = C.apply_statistics(marked, stats).observe(
+        counts, F.count_if("_capped").alias("capped"),
+        F.count_if(F.col("_unfilled") & F.col("Humidity").isNotNull()).alias("filled"),
+    ).select("row_id", *schema.CLEAN_COLUMNS)
     before = after_exact = None
     copies = []
     if dedup:
@@ -78,9 +81,8 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
     written = spark.read.parquet(out_dir)
     for path in copies:
         remove_work_dir(spark, path)
-    counts = flagged.agg(F.count_if("_capped").alias("capped"), F.count_if("_filled").alias("filled")).first()
     report = CleanReport(rows=written.count(), fences=[r.asDict() for r in stats.fences.collect()],
-                         capped_rows=counts["capped"], filled_humidity=counts["filled"],
+                         capped_rows=counts.get["capped"], filled_humidity=counts.get["filled"],
                          null_profile=[tuple(r) for r in null_profile(written).collect()],
                          rows_before_dedup=before, rows_after_exact_dedup=after_exact)
     if dedup:
@@ -166,9 +168,34 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
                      location=shared_work_dir(spark, "survey-db"))
 
 
+def publish_survey_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema, publish its views and report what another session reads in them."""
+    database = "survey_views"
+    load_star(spark, data_dir, database, location=shared_work_dir(spark, "survey-views-db"))
+    reader, rows = spark.newSession(), []
+    for view in catalog.SURVEY_VIEWS:
+        data = reader.table(f"`{database}`.`{view}`")
+        total = next(c for c in ("Total_Observations", "Observations") if c in data.columns)
+        rows.append((view, *data.agg(F.count("*"), F.coalesce(F.sum(total), F.lit(0))).first()))
+    return spark.createDataFrame(rows, "View string, Rows bigint, Observations bigint")
+
+
+def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the detections that can't load to a quarantine table and list their faulty values.
+
+    The table keeps every value as typed. The result has one row per detection and faulty
+    column, with the place in the workbooks where to mend it.
+    """
+    aligned = align_habitats(read_detections(spark, data_dir), ("row_id", "source_file", "sheet_row"))
+    out = shared_work_dir(spark, "quarantine")
+    W.rejected_rows(aligned).write.parquet(out)
+    return spark.read.parquet(out).select("row_id", "source_file", "Source_Sheet", "sheet_row", F.inline("Faults"))
+
+
 # --------------------------------------------------------------------------- merges
 
 SHEET_KEY = ["source_file", "Source_Sheet", "sheet_row"]
+WORKBOOK = ["source_file", "file_modified_at"]
 READER_CARRY = ("row_id", "source_file", "sheet_row", "file_modified_at")
 
 
@@ -176,40 +203,41 @@ def merge_workbooks(spark: SparkSession, data_dir: str, target: str,
                     cutoff: dt.datetime) -> int:
     """Merge the detection rows of workbooks saved up to `cutoff` into a fact folder.
 
-    Rows are keyed by (source_file, Source_Sheet, sheet_row); keys already present
-    are left untouched and only new keys are appended, so re-running a run adds
-    nothing. Only rows saved after the newest row already loaded are read. New
-    observers get ids after the largest existing one; species and plots extend
-    their dimensions with new codes. Returns the number of fact rows appended.
+    A list of loaded workbooks tells which ones are new, however late they arrive. Rows
+    are keyed by (source_file, Source_Sheet, sheet_row); keys already present are left
+    untouched. The dimensions are extended first, then the fact, and the list last, so a
+    run that stops anywhere is completed by running it again. New observers get ids after
+    the largest existing one. Returns the number of fact rows appended.
     """
-    fact_dir, dims_dir = f"{target}/fact_observations", f"{target}/dims"
-    existing = _read_if_present(spark, fact_dir)
-    watermark = None
-    if existing is not None:
-        watermark = existing.agg(F.max("file_modified_at")).first()[0]
-    tables = read_detections(spark, data_dir)
-    window = F.col("file_modified_at") <= _ntz(cutoff)
-    if watermark is not None:
-        window = window & (F.col("file_modified_at") > _ntz(watermark))
-    batch = align_habitats({h: t.where(window) for h, t in tables.items()}, READER_CARRY)
-    if batch.isEmpty():
+    fact_dir, dims_dir, list_dir = (f"{target}/{x}" for x in ("fact_observations", "dims", "loaded_workbooks"))
+    tables = {h: t.where(F.col("file_modified_at") <= _ntz(cutoff)) for h, t in read_detections(spark, data_dir).items()}
+    delivered = union_sources(t.select(*WORKBOOK) for t in tables.values()).distinct()
+    loaded = _read_if_present(spark, list_dir)
+    if loaded is not None:
+        delivered = delivered.join(loaded, on=WORKBOOK, how="left_anti")
+    new = W.written_copy(delivered, "new-workbooks")
+    if new.isEmpty():
         return 0
-    clean = C.clean_observations(batch, READER_CARRY)
-    stg = W.stage_clean(W.written_copy(clean, "merge-batch"), carry=READER_CARRY)
+    batch = align_habitats({h: join_small(t, new, on=WORKBOOK, how="left_semi") for h, t in tables.items()}, READER_CARRY)
+    stg = W.stage_clean(W.written_copy(C.clean_observations(batch, READER_CARRY), "merge-batch"), carry=READER_CARRY)
     observers = _extend_observers(spark, stg, f"{dims_dir}/dim_observer")
-    fact = W.build_fact(stg, observers, with_ids=False).drop("Observation_ID")
-    keyed = join_small(fact, stg.select("row_id", "source_file", "sheet_row", "file_modified_at"),
-                       on="row_id", how="inner")
-    if existing is not None:
-        keyed = keyed.join(existing.select(*SHEET_KEY), on=SHEET_KEY, how="left_anti")
-    offset = 0 if existing is None else (existing.agg(F.max("Observation_ID")).first()[0] or 0)
-    numbered = W.number_rows(keyed).withColumn(
-        "Observation_ID", F.col("Observation_ID") + F.lit(offset))
-    numbered.write.mode("append").partitionBy(HABITAT).parquet(fact_dir)
     _extend_dim(spark, W.build_dim_species(stg), "AOU_Code", f"{dims_dir}/dim_species")
     _extend_dim(spark, W.build_dim_plot(stg), "Plot_Name", f"{dims_dir}/dim_plot")
-    total = spark.read.parquet(fact_dir).count()
-    return total - (0 if existing is None else existing.count())
+
+    fact = W.build_fact(stg, observers, with_ids=False, carry=("source_file", "sheet_row")).drop("Observation_ID")
+    existing, offset = _read_if_present(spark, fact_dir), 0
+    if existing is not None:
+        # Only a stopped run or a changed workbook leaves rows of these files in the fact.
+        present = join_small(existing.select(*SHEET_KEY), new.select("source_file").distinct(),
+                             on="source_file", how="left_semi")
+        fact = fact.join(present, on=SHEET_KEY, how="left_anti")
+        offset = existing.agg(F.max("Observation_ID")).first()[0] or 0
+    added = Observation("merge")
+    numbered = W.number_rows(fact).withColumn("Observation_ID", F.col("Observation_ID") + F.lit(offset))
+    (numbered.observe(added, F.count("*").alias("rows"))
+     .write.mode("append").partitionBy(HABITAT).parquet(fact_dir))
+    new.write.mode("append").parquet(list_dir)
+    return added.get["rows"]
 
 
 def _ntz(value: dt.datetime):

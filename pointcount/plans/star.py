@@ -1,8 +1,8 @@
 """Named queries over the star schema built from the landed survey tables.
 
-Each function stages the clean rows, builds the dimensions and the fact table
-lazily, and returns one view or analysis. Observation ids are only numbered for
-the queries that show them.
+Each function derives the dimensions and fact rows it needs from the clean rows and
+returns one view or analysis. Only the queries that show observation ids write the clean
+rows first and number them; all others read just the columns they use.
 """
 
 from __future__ import annotations
@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointcount.operators import star as V
 from pointcount.operators import warehouse as W
-from pointcount.plans.inputs import clean_rows, parks
+from pointcount.plans.inputs import clean_rows, detections, parks
 
 
-def star_tables(spark: SparkSession, data_dir: str, with_ids: bool = False) -> W.Star:
-    """Staging, dimensions and fact of the survey folder, as lazy DataFrames."""
-    return W.build_star(clean_rows(spark, data_dir), parks(spark, data_dir), with_ids=with_ids)
+def numbered_star(spark: SparkSession, data_dir: str) -> W.Star:
+    """Staging, dimensions and fact as a load would store them, with observation ids."""
+    return W.build_star(clean_rows(spark, data_dir), parks(spark, data_dir))
+
+
+def star_tables(spark: SparkSession, data_dir: str, weather: bool = False) -> W.Star:
+    """Staging, dimensions and fact as lazy DataFrames; temperature and humidity on request."""
+    rows = clean_rows if weather else detections
+    return W.read_star(rows(spark, data_dir), parks(spark, data_dir))
 
 
 def build_dim_admin_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +32,17 @@ def build_dim_admin_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Species dimension from the staged clean rows."""
-    return W.build_dim_species(W.stage_clean(clean_rows(spark, data_dir)))
+    return star_tables(spark, data_dir).dim_species
 
 
 def build_dim_plot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plot dimension from the staged clean rows."""
-    return W.build_dim_plot(W.stage_clean(clean_rows(spark, data_dir)))
+    return star_tables(spark, data_dir).dim_plot
 
 
 def build_dim_observer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observer dimension: distinct trimmed names with ids 1..n."""
-    return W.build_dim_observer(W.stage_clean(clean_rows(spark, data_dir)))
+    return star_tables(spark, data_dir).dim_observer
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +58,12 @@ def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the declared keys, uniqueness, not-null and length rules."""
-    return W.constraint_violations(star_tables(spark, data_dir, with_ids=True).tables())
+    return W.constraint_violations(numbered_star(spark, data_dir).tables())
 
 
 def vw_diversity_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diversity view per unit, habitat and year."""
-    return V.vw_diversity_by_unit(star_tables(spark, data_dir).fact)
+    return V.vw_diversity_by_unit(star_tables(spark, data_dir, weather=True).fact)
 
 
 def vw_temporal_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,7 @@ def vw_top_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vw_environmental_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Environment view per unit, habitat, sky, wind, disturbance and whole degree."""
-    return V.vw_environmental_impact(star_tables(spark, data_dir).fact)
+    return V.vw_environmental_impact(star_tables(spark, data_dir, weather=True).fact)
 
 
 def top_diverse_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,5 +172,5 @@ def flyover_share_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows enriched with all four dimensions."""
-    s = star_tables(spark, data_dir, with_ids=True)
+    s = numbered_star(spark, data_dir)
     return V.star_detail(s.fact, s.dim_date, s.dim_species, s.dim_plot, s.dim_observer)

@@ -5,9 +5,9 @@ workbook). A Structured Streaming file source picks up new files oldest first;
 `foreachBatch` cleans every micro-batch and appends it to the clean table.
 
 Exactly-once results rest on two things: the stream checkpoint records which
-files were processed, and each batch anti-joins on row_id against the rows
-already in the clean table, so a batch replayed after a failure between the
-write and the checkpoint commit adds nothing twice.
+files were processed, and each batch writes a folder of its own, named by its batch
+id. A batch replayed after a failure between the write and the checkpoint commit
+replaces that folder, so it adds nothing twice, and no batch reads earlier ones.
 
 Temperature capping and humidity filling use the statistics of the rows in the
 micro-batch itself; the remaining columns equal the batch cleaning job's.
@@ -29,15 +29,6 @@ from pointcount.operators.clean import clean_observations
 log = logging.getLogger("pointcount.streaming")
 
 
-def _existing_ids(spark: SparkSession, clean_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(clean_dir).select("row_id")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def clean_batch_writer(habitat: str, clean_dir: str):
     """The foreachBatch function for one habitat's landing stream.
 
@@ -47,13 +38,9 @@ def clean_batch_writer(habitat: str, clean_dir: str):
     target = f"{clean_dir.rstrip('/')}/Habitat_Source={habitat}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         aligned = align_schema(batch, habitat)
-        cleaned = clean_observations(aligned)
-        seen = _existing_ids(spark, target)
-        if seen is not None:
-            cleaned = cleaned.join(seen, on="row_id", how="left_anti")
-        cleaned.drop("Habitat_Source").write.mode("append").parquet(target)
+        cleaned = clean_observations(aligned).drop("Habitat_Source")
+        cleaned.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
         log.info("batch %s of %s written", batch_id, habitat)
 
     return write

@@ -60,7 +60,7 @@ def fact_rows(spark, rows, cols):
 
 
 def test_observers_above_average(spark):
-    fact = fact_rows(spark, [(1,), (2,), (2,), (3,), (3,), (3,), (3,)], "Observer_ID int")
+    fact = fact_rows(spark, [(x,) for x in "abbcccc"], "Observer string")
     obs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "Observer_ID int, Observer_Name string")
     out = V.observers_above_average(fact, obs).collect()
     assert [(r["Observer_Name"], r["total_obs"], r["avg_obs"]) for r in out] == [("c", 4, 2)]
