@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.llm.common import bounded_sample, checked_broadcast, saved
+from pointcount.llm.simhash import drop_near_copies
 
 WORD = re.compile(r"[^\W\d_](?:[\w]*[^\W\d_])?")
 # Stems of these lengths count as terms too, since other forms of a word share them.
@@ -159,6 +160,22 @@ def _document_terms(text: str) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n}
 
 
+def phrases_before(texts: DataFrame, terms: set[str]) -> dict[str, int]:
+    """After how many different words each term stands in the texts."""
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for df in batches:
+            found = set()
+            for text in df["text"]:
+                words = WORD.findall(text.lower())
+                for before, word in zip(["", *words], words):
+                    found.update((t, before) for t in (word, *(word[:n] + "*" for n in STEMS)) if t in terms)
+            if found:
+                yield pd.DataFrame(list(found), columns=["term", "before"])
+
+    rows = texts.select("text").mapInPandas(pairs, "term string, before string").distinct().groupBy("term").count()
+    return {r["term"]: r["count"] for r in rows.collect()}
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", max_documents: int = 20_000) -> ToxicityModel:
     """Learn the lexicon from labelled documents, `max_documents` of them at most.
@@ -167,8 +184,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     marked = saved(bounded_sample(labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("toxic"))
                                   .where("toxic IN (0, 1) AND doc_id IS NOT NULL"), max_documents, "doc_id"), "labels")
-    texts = saved(docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-                  .join(checked_broadcast(marked), "doc_id").select("text", "toxic"), "labelled-texts")
+    # A text that was copied many times would make all of its words look toxic.
+    texts = saved(drop_near_copies(saved(
+        docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        .join(checked_broadcast(marked), "doc_id").dropDuplicates(["text"]), "labelled-texts")), "distinct-texts")
     total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
     prior = math.log((toxic + 0.5) / (clean + 0.5))
@@ -198,6 +217,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ratio = math.exp(LEAST_WEIGHT) * (toxic + 1) / (clean + 1)
     strong = (terms.where((F.col("toxic") > 0) & (F.col("toxic") + 0.5 >= ratio * (F.col("clean") + 0.5)))
               .where(evidence >= math.log(terms.count() + 1)).collect())
+    # Looser copies share their phrases, so uses after different words must reach the same evidence.
+    after = phrases_before(tasks.where("toxic = 1"), {r["term"] for r in strong})
+    needed = math.log(terms.count() + 1) / -math.log(usual)
+    strong = [r for r in strong if after.get(r["term"], 0) >= needed]
     uses = {r["term"]: r["toxic"] for r in strong}
     exact = {r["term"]: weight(r["toxic"], r["clean"]) for r in strong}
     model = ToxicityModel(exact, {}, prior)
