@@ -95,3 +95,30 @@ def species_scorecard(obs: DataFrame) -> DataFrame:
     return card.withColumn("Rank", rank).select(
         "Common_Name", "Observations", "Rank", "Male", "Female", "Undetermined", "Forest", "Grassland", "Units",
         "Plots", "First_Date", "Last_Date", "Peak_Month", "Any_AtRisk")
+
+
+def detection_probability(obs: DataFrame) -> DataFrame:
+    """Per species, how likely a count notices a bird that is present, and the birds that implies.
+
+    A bird is recorded in the first of four intervals that notices it. If each interval
+    notices it with chance p, fewer birds are left for later ones. The most likely p is where
+    the expected interval of a noticed bird equals the mean one. That is a cubic in q = 1 - p
+    with a single root from 0 to 1, found by halving. Birds spread evenly, or later, give p = 0.
+    """
+    name, interval = strip("Common_Name"), ((F.col("Interval_Mid_Min") - 1.25) / 2.5).cast("int")
+    counts = (obs.where((name != "") & interval.isNotNull()).groupBy(name.alias("Common_Name"))
+              .agg(F.count("*").alias("Observations"), F.sum(interval).alias("waited")))
+    n, w = F.col("Observations"), F.col("waited")
+
+    def halve(span: Column, _: Column) -> Column:
+        q = (span["low"] + span["high"]) / 2
+        above = (((3 * n - w) * q + (2 * n - w)) * q + (n - w)) * q > w
+        return F.struct(F.when(above, span["low"]).otherwise(q).alias("low"),
+                        F.when(above, q).otherwise(span["high"]).alias("high"))
+
+    missed = F.aggregate(F.sequence(F.lit(1), F.lit(60)), F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high")),
+                         halve, lambda span: span["high"])
+    share = 1 - F.pow(1 - F.col("p"), F.lit(4))
+    return (counts.withColumn("p", F.when(2 * w >= 3 * n, 0.0).otherwise(1 - missed))
+            .select("Common_Name", "Observations", "p", share.alias("Detected_Share"),
+                    F.when(F.col("p") > 0, n / share).alias("Birds_Present")))

@@ -13,12 +13,14 @@ from pointcount.operators import conservation as R
 from pointcount.operators import environment as E
 from pointcount.operators import filters as FL
 from pointcount.operators import geo as G
+from pointcount.operators import prediction
 from pointcount.operators import profile as P
 from pointcount.operators import species as S
 from pointcount.operators import surveys as SV
 from pointcount.operators import temporal as A
 from pointcount.operators.clean import coerce_numeric
 from pointcount.operators.ranking import with_position
+from pointcount.operators.variants import label_variants
 from pointcount.plans.inputs import aligned_rows, clean_rows, detections, parks
 from pointcount.sources.tables import read_detections, read_sheets
 
@@ -140,6 +142,21 @@ def species_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return SV.species_scorecard(detections(spark, data_dir))
 
 
+def detection_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a count notices a bird, per species, and the number of birds that implies."""
+    return SV.detection_probability(detections(spark, data_dir))
+
+
+def predict_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each detection of the latest year is of a conservation-priority species."""
+    return prediction.predict_at_risk(clean_rows(spark, data_dir))
+
+
+def resolve_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of parks, observers, species and plots, each with the one to use instead."""
+    return label_variants(aligned_rows(spark, data_dir))
+
+
 # ------------------------------------------------------------------ environment
 def describe_temperature_by_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of cleaned temperature per habitat."""

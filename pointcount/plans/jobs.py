@@ -24,7 +24,8 @@ from pointcount.operators.profile import null_profile
 from pointcount.session import remove_work_dir, shared_work_dir
 from pointcount.sources import catalog
 from pointcount.sources.csv import read_clean_csv, read_text_csv, write_clean_csv
-from pointcount.sources.tables import read_detections, read_parks, read_sheets
+from pointcount.sources.tables import read_detections, read_parks, read_sheets, read_workbook_files
+from pointcount.sources.workbooks import FILE_COLUMNS, read_workbooks
 
 log = logging.getLogger("pointcount.jobs")
 HABITAT = "Habitat_Source"
@@ -129,6 +130,19 @@ def normalize_loaded_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                          "Month_Name", "Year", "At_Risk")
 
 
+def read_survey_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the uploaded XLSX workbooks into one table of detection rows, all values as text.
+
+    Files that can't be read are listed in a table of their own, beside the rows.
+    """
+    out = shared_work_dir(spark, "workbooks")
+    read_workbooks(read_workbook_files(spark, data_dir)).write.parquet(f"{out}/all")
+    read = spark.read.parquet(f"{out}/all")
+    read.where("Problem IS NOT NULL").select(*FILE_COLUMNS, "Problem").write.parquet(f"{out}/unreadable")
+    log.info("%d workbooks can't be read: see %s", spark.read.parquet(f"{out}/unreadable").count(), f"{out}/unreadable")
+    return read.where("Problem IS NULL").drop("Problem")
+
+
 # --------------------------------------------------------------------------- warehouse
 
 FACT_COLUMNS = [

@@ -14,6 +14,7 @@ FOREST = "forest_counts"
 GRASSLAND = "grassland_counts"
 SHEETS = "workbook_sheets"
 PARKS = "parks"
+WORKBOOKS = "workbook_files"
 
 # Habitat label of each detection table.
 HABITAT_TABLES = {FOREST: "Forest", GRASSLAND: "Grassland"}
@@ -61,3 +62,8 @@ def read_parks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SHEETS)
+
+
+def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded workbooks, spread over the cores: unpacking one costs far more than moving it."""
+    return spread(read_table(spark, data_dir, WORKBOOKS), "file_id")
