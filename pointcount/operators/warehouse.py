@@ -99,7 +99,12 @@ def build_dim_date(spark: SparkSession, start: str = schema.CALENDAR_START,
 
 
 def _first_by_row_id(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Per key, the values of `cols` from the row with the lowest row_id."""
+    """Per key, the values of `cols` from the row with the lowest row_id.
+
+    A first pass finds those ids with a hash aggregate, so only the rows that carry them are
+    sorted by the second, which keeps whole rows.
+    """
+    df = join_small(df, df.groupBy(key).agg(F.min("row_id").alias("row_id")), on=[key, "row_id"], how="left_semi")
     pick = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("row_id")).alias("_first")
     return df.groupBy(key).agg(pick).select(key, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
