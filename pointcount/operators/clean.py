@@ -85,7 +85,8 @@ class SurveyStatistics:
     """Small per-group statistics that cleaning joins back onto detection rows."""
     fences: DataFrame        # Habitat_Source, Q1, Q3, Lower_Fence, Upper_Fence
     medians: DataFrame       # Habitat_Source, Admin_Unit_Code, Humidity_Median
-    broadcast: bool          # whether both are small enough to broadcast
+    few_habitats: bool       # whether the fences are small enough to broadcast
+    few_units: bool          # whether the medians are
 
 
 def survey_statistics(parsed: DataFrame, temperature: str = "Temperature",
@@ -96,7 +97,9 @@ def survey_statistics(parsed: DataFrame, temperature: str = "Temperature",
     One scan with two grouping sets computes both; partial aggregation keeps the
     shuffle at one small record per group and task. `parsed` must hold numeric
     Temperature and Humidity (see `coerce_numeric`). The result is checked for size
-    and, when small, held as local relations so every later join broadcasts it.
+    and, when small, held as local relations so every later join broadcasts it. The few
+    fences are checked on their own when there are too many medians: without a broadcast,
+    that join would shuffle all rows on two habitats.
     """
     gid = "_gid"
     stats = (parsed
@@ -107,9 +110,12 @@ def survey_statistics(parsed: DataFrame, temperature: str = "Temperature",
     stats, small = bounded_lookup(stats, max_rows)
     fences = _fences_from_quartiles(
         stats.where(F.col(gid) == 1).select(HABITAT, "_q"), k)
+    few_habitats = small
+    if not small:
+        fences, few_habitats = bounded_lookup(fences, max_rows)
     medians = (stats.where((F.col(gid) == 0) & F.col(UNIT).isNotNull())
                .select(HABITAT, UNIT, "Humidity_Median"))
-    return SurveyStatistics(fences, medians, small)
+    return SurveyStatistics(fences, medians, few_habitats, small)
 
 
 def _hint(df: DataFrame, small: bool) -> DataFrame:
@@ -212,8 +218,8 @@ def parse_fields(aligned: DataFrame) -> DataFrame:
 def apply_statistics(parsed: DataFrame, stats: SurveyStatistics) -> DataFrame:
     """Cap temperature to its habitat fences and fill humidity from the unit medians."""
     return (parsed
-            .transform(lambda d: cap_outliers(d, stats.fences, small=stats.broadcast))
-            .transform(lambda d: impute_group_median(d, stats.medians, small=stats.broadcast)))
+            .transform(lambda d: cap_outliers(d, stats.fences, small=stats.few_habitats))
+            .transform(lambda d: impute_group_median(d, stats.medians, small=stats.few_units)))
 
 
 def clean_observations(aligned: DataFrame, carry: Sequence[str] = ("row_id",),

@@ -48,6 +48,9 @@ def test_median_fill_and_empty_group(spark):
     stats = C.survey_statistics(parsed)
     filled = by_id(C.impute_group_median(parsed, stats.medians), "Humidity")
     assert filled == {0: 40.0, 1: 50.0, 2: 45.0, 3: None, 4: 33.3, 5: None}
+    many = C.survey_statistics(parsed, max_rows=2)
+    assert many.few_habitats and not many.few_units
+    assert by_id(C.apply_statistics(parsed, many), "Humidity") == filled
 
 
 def test_rounding_half_even(spark):
