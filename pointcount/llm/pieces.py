@@ -2,26 +2,29 @@
 
 The model's protobuf is parsed and rebuilt: its normaliser, the marker for spaces, the
 scores of its pieces (a unigram model, or the merge order of a BPE model) and its byte
-fallback. Text is encoded word by word where no piece crosses a space, so each distinct
-word is encoded once per task, many at a time on several threads. Every newly encoded
-word is compared with SentencePiece itself, whose ids are taken if they differ.
+fallback. Text is cut where no piece of the model can cross: before spaces, and around
+letters if the pieces allow it. Each distinct part is encoded once per worker process, many at
+a time on several threads. Every newly encoded part is compared with SentencePiece itself,
+whose ids are taken if they differ.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MARK = "▁"  # stands for a space within pieces
-WORDS = re.compile(" *[^ ]+| +")
-# Distinct words remembered by a task; longer words than this aren't kept.
-REMEMBERED, LONGEST = 200_000, 40
+# A mark that stands in a text means a space to the model.
+WORDS = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+")
+# Distinct words remembered by a worker process; longer words than this aren't kept.
+REMEMBERED, LONGEST = 300_000, 40
 # Characters looked at, and new words encoded, at a time; an encoder's answers are large.
 TOGETHER, NEW_WORDS = 1_000_000, 10_000
 # Piece types of the protobuf.
@@ -37,7 +40,7 @@ class PieceModel:
         self.known: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return PieceModel, (self.model, self.threads)
+        return shared_model, (self.model, self.threads)
 
     @cached_property
     def spec(self):
@@ -53,6 +56,14 @@ class PieceModel:
         import sentencepiece
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
+    @cached_property
+    def parts_reference(self):
+        """SentencePiece for what `_encode_new` gets; it puts no space in front of parts of a text."""
+        import sentencepiece
+        spec = type(self.spec).FromString(self.model)
+        spec.normalizer_spec.add_dummy_prefix &= not self.word_by_word
+        return sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+
     @cached_property
     def word_by_word(self) -> bool:
         """Whether words can be encoded apart: no rewriting of the text, no piece across a space."""
@@ -61,6 +72,17 @@ class PieceModel:
                     and not rules.precompiled_charsmap
                     and not any(MARK in p.piece.lstrip(MARK) for p in self.spec.pieces))
 
+    @cached_property
+    def parts(self) -> re.Pattern:
+        """Cuts a text into the smallest parts that no piece joins; unknown letters may join without byte fallback."""
+        pieces = [p.piece for p in self.spec.pieces if p.type in (NORMAL, USER_DEFINED)]
+        # Signs such as ² count as word characters in a pattern, but aren't letters.
+        signs = "".join(sorted(c for c in set("".join(pieces)) if c.isalnum() and not c.isalpha() and not c.isdecimal()))
+        letter, other = rf"[^\W\d_{signs}]", rf"(?:[\d_{signs}]|[^\w {MARK}])"
+        if not self.spec.trainer_spec.byte_fallback or re.search(f"{letter}{other}|{other}{letter}", " ".join(pieces)):
+            return WORDS
+        return re.compile(f"[ {MARK}]*(?:{letter}+|{other}+)|[ {MARK}]+")
+
     @cached_property
     def tokenizer(self):
         os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
@@ -94,24 +116,23 @@ class PieceModel:
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         """Ids of texts as 32-bit numbers, checked against SentencePiece."""
         ours = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        # SentencePiece puts the first space in front itself, though not before an empty text.
-        plain = [t[1:] for t in texts] if self.word_by_word else texts
-        theirs = self.reference.encode(plain, num_threads=self.threads)
-        return [np.array(b if t and a != b else a, dtype=np.int32).tobytes() for t, a, b in zip(plain, ours, theirs)]
+        theirs = self.parts_reference.encode(texts, num_threads=self.threads)
+        return [array("i", b if t and a != b else a).tobytes() for t, a, b in zip(texts, ours, theirs)]
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; none for null and empty texts."""
         texts = [t or "" for t in texts]
         if not self.word_by_word:
             return [np.frombuffer(b, dtype=np.int32) for b in self._encode_new(texts)]
-        words = [WORDS.findall(" " + t) if t else [] for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        ids = {w: b for i in range(0, len(new), NEW_WORDS)
-               for w, b in zip(new[i:i + NEW_WORDS], self._encode_new(new[i:i + NEW_WORDS]))}
-        encoded = [np.frombuffer(b"".join([self.known[w] if w in self.known else ids[w] for w in ws]), dtype=np.int32)
-                   for ws in words]
-        if len(self.known) < REMEMBERED:
-            self.known.update((w, b) for w, b in ids.items() if len(w) <= LONGEST)
+        words = [self.parts.findall(" " + t) if t else [] for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        room = REMEMBERED - len(self.known)
+        for i in range(0, len(new), NEW_WORDS):
+            self.known.update(zip(new[i:i + NEW_WORDS], self._encode_new(new[i:i + NEW_WORDS])))
+        encoded = [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), dtype=np.int32) for ws in words]
+        short = [w for w in new if len(w) <= LONGEST]
+        for w in set(new).difference(short[:max(room, 0)]):
+            del self.known[w]
         return encoded
 
     @cached_property
@@ -133,6 +154,12 @@ class PieceModel:
         return text[1:] if self.spec.normalizer_spec.add_dummy_prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def shared_model(model: bytes, threads: int) -> PieceModel:
+    """The model of a worker process, which its tasks use one after another."""
+    return PieceModel(model, threads)
+
+
 def load_model(path: str, threads: int = 1) -> PieceModel:
     with open(path, "rb") as file:
         return PieceModel(file.read(), threads)
