@@ -19,7 +19,19 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b"
+# Countries by the length of their IBANs, those with accounts in use but not yet registered included.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# The whole number is group 1. Only its first four characters are taken, so a number that
+# starts within a mere look-alike is found too.
+IBAN = r"\b(?=((?:" + "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, codes in IBAN_COUNTRIES.items()) + r")\b))[A-Z]{2}[0-9]{2}"
 SSN = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 # Score of a confirmed span by kind, before its context is read.
@@ -82,7 +94,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "card": _keep(matches(text, CARD, text.rlike(r"[0-9](?:[\x20-]?[0-9]){11}")),
                       lambda v: n_digits(v).between(12, 19) & luhn_valid(digits(v))),
         "phone": _keep(matches(text, PHONE, text.contains("+")), lambda v: n_digits(v).between(9, 15)),
-        "iban": _keep(matches(text, IBAN, text.rlike(r"\b[A-Z]{2}[0-9]{2}")), mod97_valid),
+        "iban": _keep(matches(text, IBAN, text.rlike(r"\b[A-Z]{2}[0-9]{2}"), taken=4), mod97_valid),
         "ssn": matches(text, SSN, text.rlike(r"[0-9]-[0-9]{2}-[0-9]")),
     })
 
