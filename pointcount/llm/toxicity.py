@@ -121,10 +121,14 @@ def quoted(text: str, start: int, end: int) -> bool:
 
 @dataclass
 class ToxicityModel:
-    """Weights (log likelihood ratios) of exact terms and of their misspellings, and the prior log odds."""
+    """Weights (log likelihood ratios) of exact terms and of their misspellings, and the prior log odds.
+
+    Words in `ordinary` are near a term, but are words of their own.
+    """
     exact: dict[str, float]
     fuzzy: dict[str, float]
     prior: float
+    ordinary: frozenset[str] = frozenset()
 
     def scanner(self) -> TermScanner:
         return TermScanner([t for t in self.exact if t[-1] != "*"], [t[:-1] for t in self.exact if t[-1] == "*"])
@@ -138,6 +142,8 @@ class ToxicityModel:
             if found := scanner.find(m[0]):
                 term, errors = found
                 weight = (self.fuzzy if errors else self.exact).get(term, 0.0)
+                if errors and m[0] in self.ordinary:
+                    continue
                 if weight:
                     hits.append((place, term, weight * (QUOTED if quoted(text, *m.span()) else 1.0)))
         best, first = 0.0, 0
@@ -225,20 +231,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     exact = {r["term"]: weight(r["toxic"], r["clean"]) for r in strong}
     model = ToxicityModel(exact, {}, prior)
 
-    def near_terms(text: str) -> set[str]:
+    def near_words(text: str) -> set[str]:
         if "scanner" not in own:
             own["scanner"] = model.scanner()
-        found = map(own["scanner"].find, set(WORD.findall(text.lower())))
-        return {f[0] for f in found if f and f[1]}
+        return {w for w in set(WORD.findall(text.lower())) if (f := own["scanner"].find(w)) and f[1]}
 
     own: dict[str, TermScanner] = {}
-    near = {r["term"]: (r["toxic"], r["clean"]) for r in counted(near_terms).collect()} if exact else {}
-    for term in exact:
-        if term[-1] != "*" and len(term) >= FUZZY_LENGTH:
-            # Where a clean text holds a near match, other words are too close to the term.
-            toxic_near, clean_near = near.get(term, (0, 0))
-            if not clean_near:
-                model.fuzzy[term] = weight(MISSPELLED * uses[term] + toxic_near, 0)
+    near = counted(near_words).collect() if exact else []
+    # A near match that clean texts hold too is a misspelling only if it is as telling as a
+    # term must be. Otherwise it is a word of its own, and says nothing about other spellings.
+    model.ordinary = frozenset(r["term"] for r in near if r["clean"] and not (
+        r["toxic"] and r["toxic"] + 0.5 >= ratio * (r["clean"] + 0.5)))
+    scanner, misspelled = model.scanner(), {t: [MISSPELLED * uses[t], 0] for t in exact}
+    for r in near:
+        if r["term"] not in model.ordinary:
+            counts = misspelled[scanner.find(r["term"])[0]]
+            counts[0] += r["toxic"]
+            counts[1] += r["clean"]
+    model.fuzzy = {t: weight(*misspelled[t]) for t in exact if t[-1] != "*" and len(t) >= FUZZY_LENGTH}
     return model
 
 
