@@ -34,7 +34,9 @@ LEAST_WEIGHT = 3.0
 WINDOW = 12
 QUOTED = 0.25
 REPORTING = frozenset("called calls said says word words quote quoted term".split())
-QUOTES = "\"'“”„«»‘’`"
+# Closing marks by opening mark, and how far from a quoted word both may stand.
+QUOTES = {'"': '"', "'": "'", "`": "`'", "“": "”", "”": "”", "„": "“”", "‘": "’", "’": "’", "‚": "‘’", "«": "»", "»": "«"}
+QUOTE_REACH = 12
 REMEMBERED = 200_000
 
 
@@ -110,12 +112,30 @@ class TermScanner:
         return found
 
 
+def _opens(text: str, i: int) -> bool:
+    after = text[i + 1:i + 2]
+    return text[i] in QUOTES and not text[max(i - 1, 0):i].isalnum() and (after.isalnum() or after in QUOTES or text[i] == "«")
+
+
+def _closes(text: str, i: int, opening: str) -> bool:
+    return text[i] in QUOTES[opening] and not text[i + 1:i + 2].isalnum() and (
+        not text[i - 1].isspace() or text[i] == "»")
+
+
 def quoted(text: str, start: int, end: int) -> bool:
-    """Whether a word stands in quotation marks, or right after a reporting word."""
-    before, after = text[max(start - 30, 0):start], text[end:end + 30]
-    if any(q in before[-12:] for q in QUOTES) and any(q in after[:12] for q in QUOTES):
+    """Whether a word stands between an opening mark and its closing mark, or right after a reporting word.
+
+    Apostrophes within words are no marks.
+    """
+    opening = None
+    for i in range(max(start - QUOTE_REACH, 0), start):
+        if _opens(text, i):
+            opening = text[i]
+        elif opening and _closes(text, i, opening):
+            opening = None
+    if opening and any(_closes(text, i, opening) for i in range(end, min(end + QUOTE_REACH, len(text)))):
         return True
-    words = WORD.findall(before)
+    words = WORD.findall(text[max(start - 30, 0):start])
     return bool(words) and words[-1] in REPORTING
 
 
