@@ -20,8 +20,13 @@ from pointcount.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
+    """Drop documents without any text in a language.
+
+    Without labelled documents no language is known; then all documents with a letter stay.
+    """
     model = language.learn_languages(docs.where(fold(4) != 2))
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (language.identify_languages(docs.withColumnRenamed("language", "_language"), model)
             .where(F.col("language.lang_pred") != language.UNDETERMINED).drop("language")
             .withColumnRenamed("_language", "language"))
