@@ -52,12 +52,17 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     return docs.join(checked_broadcast(gone, 1_000_000), id_col, "left_anti")
 
 
-def bounded_sample(df: DataFrame, max_rows: int, *key: str) -> DataFrame:
+def bounded_sample(df: DataFrame, max_rows: int, *key: str, per: str | None = None) -> DataFrame:
     """About `max_rows` rows of `df`, the same ones on every run; all rows if there are fewer.
 
-    Rows are chosen by a hash of the key columns, so a retry picks the same rows.
+    Rows are chosen by a hash of the key columns, so a retry picks the same rows. With
+    `per`, the bound holds for each value of that column, and rows with a null there are left out.
     """
+    place = F.xxhash64(*key, F.lit("sample"))
+    if per:
+        sizes = saved(df.groupBy(per).agg(F.count("*").alias("_total")), "sample-sizes")
+        return df.join(checked_broadcast(sizes), per).where(F.pmod(place, "_total") < max_rows).select(*df.columns)
     total = df.count()
     if total <= max_rows:
         return df
-    return df.where(F.pmod(F.xxhash64(*key, F.lit("sample")), F.lit(total)) < max_rows)
+    return df.where(F.pmod(place, F.lit(total)) < max_rows)

@@ -109,9 +109,9 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     id_col: str = "doc_id", max_documents: int = 20_000) -> LanguageModel:
-    """Learn trigram frequencies from labelled documents, `max_documents` of them at most.
+    """Learn trigram frequencies from labelled documents, about `max_documents` of each language at most.
 
-    Null labels are ignored. Without any labelled text the model knows no language and
+    A rare language is thus learned however many documents the others have. Null labels are ignored. Without any labelled text the model knows no language and
     answers `und` throughout.
     """
     rows = labelled.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
@@ -127,7 +127,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
             bins = np.flatnonzero(n)
             yield pd.DataFrame({"lang": lang, "bin": bins, "n": n[bins]})
 
-    counts = (bounded_sample(rows, max_documents, "doc_id").select("lang", "text")
+    counts = (bounded_sample(rows, max_documents, "doc_id", "text", per="lang").select("lang", "text")
               .mapInPandas(count, "lang string, bin int, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
               .toPandas())
     names = sorted(counts["lang"].unique())
