@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointcount.llm import exact_dedup, language, mixture, nearest, pieces, pii, secrets, simhash, toxicity
+from pointcount.llm import exact_dedup, jaccard, language, mixture, nearest, pieces, pii, secrets, simhash, toxicity
 from pointcount.llm.spans import counted, listed
 from pointcount.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of its sources at target weights."""
     return mixture.mix(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", F.col("source_sizes")[0].alias("source_size"), F.col("targets")[0].alias("target"), "taken")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard.group_similar(read_table(spark, data_dir, "documents"))
