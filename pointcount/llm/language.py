@@ -23,8 +23,8 @@ UNDETERMINED = "und"
 # Trigrams are hashed into this many bins.
 BINS = 1 << 15
 ROUNDS = 12
-# Documents whose trigrams are weighed together.
-TOGETHER = 200
+# Trigrams of several documents that are weighed together; one document has BINS at most.
+TOGETHER = 100_000
 # Characters handled at a time within a long text.
 CHUNK = 1 << 20
 
@@ -98,12 +98,24 @@ class LanguageModel:
         """Columns lang_pred and score, the share of that language; `und` and 0 without letters."""
         names = [UNDETERMINED] * len(texts)
         scores = np.zeros(len(texts))
-        for i in range(0, len(texts), TOGETHER):
-            counted = [(j, trigram_counts(texts[j])) for j in range(i, min(i + TOGETHER, len(texts)))]
-            counted = [(j, c) for j, c in counted if len(c[0])]
-            if counted and self.names:
-                for (j, _), share in zip(counted, self.mixtures([c for _, c in counted])):
-                    names[j], scores[j] = self.names[int(share.argmax())], share.max()
+        held: list[tuple[int, tuple[np.ndarray, np.ndarray]]] = []
+
+        def weigh() -> None:
+            for (j, _), share in zip(held, self.mixtures([c for _, c in held])):
+                names[j], scores[j] = self.names[int(share.argmax())], share.max()
+            held.clear()
+
+        size = 0
+        for j, text in enumerate(texts if self.names else []):
+            counted = trigram_counts(text)
+            if held and size + len(counted[0]) > TOGETHER:
+                weigh()
+                size = 0
+            if len(counted[0]):
+                held.append((j, counted))
+                size += len(counted[0])
+        if held:
+            weigh()
         return pd.DataFrame({"lang_pred": names, "score": np.minimum(scores, 1.0)})
 
 

@@ -24,7 +24,7 @@ MARK = "▁"  # stands for a space within pieces
 # A mark that stands in a text means a space to the model.
 WORDS = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+")
 # Distinct words remembered by a worker process; longer words than this aren't kept.
-REMEMBERED, LONGEST = 300_000, 40
+REMEMBERED, LONGEST = 50_000, 40
 # Characters looked at, and new words encoded, at a time; an encoder's answers are large.
 TOGETHER, NEW_WORDS = 1_000_000, 10_000
 # Piece types of the protobuf.
@@ -193,6 +193,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", tex
                     batch.column(0).slice(start, len(texts)), pa.array(np.diff(ends)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), pa.array(restored)],
                     names=["doc_id", "n_ids", "ids", "restored"])
+        # The worker process lives on; what this task used goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     kind = dict(docs.dtypes)[id_col]
     return docs.select(id_col, text_col).mapInArrow(
