@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointcount.functions.text import strip
@@ -29,6 +28,12 @@ def with_inputs(obs: DataFrame) -> DataFrame:
                             for c, v in (labels | bands).items()})
 
 
+def label_weight(column: str, labels: list[str], weights: list[float]) -> Column:
+    """The weight of the row's label; labels that weren't learned share the last weight."""
+    known = F.create_map(*[F.lit(v) for pair in zip(labels, weights) for v in pair])
+    return F.coalesce(F.try_element_at(known, F.col(column)), F.lit(weights[-1]))
+
+
 def predict_at_risk(obs: DataFrame) -> DataFrame:
     """The chance that each detection of the latest year is at risk, learned from all earlier years.
 
@@ -51,5 +56,10 @@ def predict_at_risk(obs: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=coded, outputCol="features"),
         LogisticRegression(family="binomial", weightCol="rows", regParam=PENALTY),
     ]).fit(earlier)
-    scored = model.transform(rows.where(F.col("Year") == F.lit(latest)))
-    return scored.select("row_id", "At_Risk", vector_to_array("probability")[1].alias("Score"))
+    # The score is written with column expressions: a fitted model can't be sent to the tasks of every session.
+    regression, start, total = model.stages[-1], 0, F.lit(model.stages[-1].intercept)
+    weights = regression.coefficients.toArray().tolist()
+    for column, labels in zip(inputs, model.stages[0].labelsArray):
+        total += label_weight(column, list(labels), weights[start:start + len(labels) + 1])
+        start += len(labels) + 1
+    return rows.where(F.col("Year") == F.lit(latest)).select("row_id", "At_Risk", (1 / (1 + F.exp(-total))).alias("Score"))

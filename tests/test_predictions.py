@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pointcount.operators.prediction import INPUTS, predict_at_risk
@@ -43,6 +44,10 @@ def test_label_variants_of_the_tables(spark, odd_dir):
 
 def test_predictions_beat_the_habitat_share(spark, medium_dir):
     obs = clean_rows(spark, medium_dir)
+    # Observed metrics stay with the session; a later prediction must not depend on them.
+    counted = Observation("rows")
+    obs.observe(counted, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert counted.get["n"] > 0
     shares = obs.where(F.col("Year") < obs.agg(F.max("Year")).first()[0]).groupBy("Habitat_Source").agg(
         F.avg(F.col("At_Risk").cast("double")).alias("share"))
     scored = analyses.predict_at_risk(spark, medium_dir).join(obs.drop("At_Risk"), "row_id").join(shares, "Habitat_Source")
