@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointcount.operators.statements import read_only_sql
+
 UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
 
 
@@ -72,9 +74,12 @@ def search_text(obs: DataFrame, col: str = "Wind", pattern: str = "%leaves in mo
 
 
 def run_sql(obs: DataFrame, query: str, view: str = "bird_data") -> DataFrame:
-    """Run user SQL (Spark SQL dialect) over the selected rows exposed as `view`."""
+    """Run a user's query (Spark SQL dialect) over the selected rows exposed as `view`.
+
+    Statements that would create, change or drop anything are refused.
+    """
     obs.createOrReplaceTempView(view)
-    return obs.sparkSession.sql(query)
+    return read_only_sql(obs.sparkSession, query)
 
 
 # Preset queries offered next to the ad-hoc SQL box.
@@ -82,3 +87,12 @@ PREVIEW_SQL = "SELECT * FROM bird_data LIMIT 50"
 TOP_SPECIES_SQL = (
     "SELECT Common_Name, COUNT(*) AS Observations FROM bird_data "
     "GROUP BY Common_Name ORDER BY Observations DESC, Common_Name LIMIT 10")
+# Statements to try out what users may do: queries run, the rest is refused.
+SAMPLE_STATEMENTS = [
+    PREVIEW_SQL,
+    "SELECT Common_Name, COUNT(*) AS obs FROM bird_data GROUP BY Common_Name ORDER BY obs DESC LIMIT 10",
+    "SELECT 'DROP VIEW bird_data' AS note",
+    "DROP VIEW bird_data",
+    "CREATE TABLE mine AS SELECT * FROM bird_data",
+    "SELECT Wingspan FROM bird_data",
+]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointcount.session import shared_work_dir
+
 # Largest lookup table (rows) that is shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -35,3 +37,27 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     """Join `small` onto `big`, broadcasting it when its row count is within `max_rows`."""
     frame, is_small = bounded_lookup(small, max_rows)
     return big.join(F.broadcast(frame) if is_small else frame, on=on, how=how)
+
+
+def drop_rows(rows: DataFrame, dropped: DataFrame, key: str, max_rows: int = 2_000_000) -> DataFrame:
+    """`rows` without those whose `key`, a number, is in `dropped` (one column of that name).
+
+    The rows are never shuffled: the dropped keys are broadcast. Above `max_rows` of them, the
+    rows are scanned in ranges of the key instead, each with its own share of the dropped ones.
+    """
+    path = shared_work_dir(rows.sparkSession, "dropped-rows")
+    dropped.write.parquet(path)
+    dropped = rows.sparkSession.read.parquet(path)
+    count = dropped.count()
+    if count <= max_rows:
+        return rows.join(F.broadcast(dropped), key, "left_anti")
+    # Twice as many ranges as needed, since the cuts are approximate.
+    ranges = 2 * -(-count // max_rows)
+    cuts = dropped.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)], 100 * ranges)).first()[0]
+    value = F.coalesce(F.col(key), F.lit(cuts[0]))
+    result = None
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        inside = (F.lit(True) if low is None else value > low) & (F.lit(True) if high is None else value <= high)
+        part = rows.where(inside).join(F.broadcast(dropped.where(inside)), key, "left_anti")
+        result = part if result is None else result.unionByName(part)
+    return result

@@ -361,7 +361,23 @@ STRING_BOUNDS = {
 UNIQUE = {"dim_observer": ["Observer_Name"]}
 
 
+def repeated_ids(df: DataFrame, key: str) -> DataFrame:
+    """The rows of `df` among which any repeated value of `key`, a whole number, must lie; nulls too.
+
+    Ids fall into ranges, and each task marks those that it sees in one bitmap per range. Merged, a
+    range with more rows than marks has a repeated id. Only the rows of such ranges are left.
+    """
+    marked = (df.select(key).groupBy(F.bitmap_bucket_number(key).alias("_range"))
+              .agg(F.count("*").alias("_rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("_ids"))
+              .where("_range IS NULL OR _rows > _ids").select("_range"))
+    ranges, small = bounded_lookup(marked)
+    same = F.bitmap_bucket_number(key).eqNullSafe(F.col("_range"))
+    return df.select(key).join(F.broadcast(ranges) if small else ranges, same, "left_semi")
+
+
 def _key_violations(df: DataFrame, key: str) -> DataFrame:
+    if dict(df.dtypes)[key] == "bigint":
+        df = repeated_ids(df, key)
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     bad = F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(F.lit(0))
     return per_key.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("Violations"))

@@ -6,6 +6,8 @@ survey tables of that folder and returns the analysis as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from pointcount.operators import surveys as SV
 from pointcount.operators import temporal as A
 from pointcount.operators.clean import coerce_numeric
 from pointcount.operators.ranking import with_position
+from pointcount.operators.statements import run_statements
 from pointcount.operators.variants import label_variants
 from pointcount.plans.inputs import aligned_rows, clean_rows, detections, parks
 from pointcount.sources.tables import read_detections, read_sheets
@@ -367,3 +370,9 @@ def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-species preset of the SQL box over the default selection."""
     selected = FL.filter_observations(clean_rows(spark, data_dir))
     return FL.run_sql(selected, FL.TOP_SPECIES_SQL)
+
+
+def run_user_statements(spark: SparkSession, data_dir: str, statements: Sequence[str] = FL.SAMPLE_STATEMENTS) -> DataFrame:
+    """What becomes of each statement typed by a user, run over the default selection."""
+    selected = FL.filter_observations(clean_rows(spark, data_dir))
+    return spark.createDataFrame(run_statements(selected, statements), "Statement int, Outcome string, Rows bigint, Columns int")

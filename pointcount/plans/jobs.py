@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -18,8 +20,8 @@ from pointcount import schema
 from pointcount.operators import clean as C
 from pointcount.operators import warehouse as W
 from pointcount.operators.align import align_habitats, union_sources
-from pointcount.operators.dedup import dedup_by_key, dedup_exact
-from pointcount.operators.joins import join_small
+from pointcount.operators.dedup import dedup_by_key, repeated_rows
+from pointcount.operators.joins import drop_rows, join_small
 from pointcount.operators.profile import null_profile
 from pointcount.session import remove_work_dir, shared_work_dir
 from pointcount.sources import catalog
@@ -49,10 +51,9 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
 
     Sheets without detection rows contribute nothing by construction. The table is
     partitioned by habitat. With `dedup`, exact repeats and then key repeats are
-    removed after cleaning (statistics are taken before de-duplication); the clean
-    rows and the exact-deduplicated rows are each written once as working copies,
-    so the row counts around each step are read from written files instead of
-    recomputing the cleaning, and the copies are removed after the final write.
+    removed after cleaning (statistics are taken before de-duplication). The clean rows
+    are then written once as a working copy, which is removed after the final write;
+    copies are found on its digests, and the ids to leave out give the row counts.
     """
     aligned = align_habitats(read_detections(spark, data_dir))
     parsed = C.parse_fields(aligned)
@@ -70,14 +71,13 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
     before = after_exact = None
     copies = []
     if dedup:
-        copies = [shared_work_dir(spark, "clean-before-dedup"), shared_work_dir(spark, "clean-exact-dedup")]
+        copies = [shared_work_dir(spark, "clean-before-dedup")]
         result.write.mode("errorifexists").parquet(copies[0])
         result = spark.read.parquet(copies[0])
         before = result.count()
-        dedup_exact(result).write.mode("errorifexists").parquet(copies[1])
-        result = spark.read.parquet(copies[1])
-        after_exact = result.count()
-        result = dedup_by_key(result)
+        repeats = W.written_copy(repeated_rows(result, schema.CLEAN_COLUMNS), "exact-repeats")
+        after_exact = before - repeats.count()
+        result = dedup_by_key(drop_rows(result, repeats, "row_id"))
     result.write.mode("errorifexists").partitionBy(HABITAT).parquet(out_dir)
     written = spark.read.parquet(out_dir)
     for path in copies:
@@ -157,7 +157,7 @@ FACT_COLUMNS = [
 
 def load_star(spark: SparkSession, data_dir: str, database: str = "survey",
               location: str | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Stage the clean rows, replace the dimension and fact tables, register the views.
+    """Stage the clean rows, publish the dimension and fact tables at once, register the views.
 
     Logs the table row counts and the orphan counts after loading; returns the
     fact table as stored in the catalog.
@@ -194,6 +194,40 @@ def publish_survey_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "View string, Rows bigint, Observations bigint")
 
 
+def find_species_records(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+                         at_risk_only: bool = False) -> DataFrame:
+    """Load the star schema and look up the records of some species in it."""
+    database = "survey_lookup"
+    load_star(spark, data_dir, database, location=shared_work_dir(spark, "survey-lookup-db"))
+    return catalog.species_records(spark, database, codes, at_risk_only).select(
+        "Observation_ID", "AOU_Code", "Admin_Unit_Code", "Plot_Name", "Date_Key", "Observer_ID", HABITAT, "At_Risk")
+
+
+def publish_star_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star as it stood at the end of each year, and count what every release holds.
+
+    A release is loaded from the workbooks saved up to the end of its year, with the weather statistics
+    of those rows. The rows are parsed once for all releases.
+    """
+    home = shared_work_dir(spark, "star-releases")
+    database = home.rsplit("/", 1)[-1].replace("-", "_")
+    carry = ("row_id", "file_modified_at")
+    parsed = W.written_copy(C.parse_fields(align_habitats(read_detections(spark, data_dir), carry)), "parsed-rows")
+    saved = F.year("file_modified_at")
+    for (year,) in parsed.select(saved).distinct().orderBy(saved).collect():
+        rows = parsed.where(saved <= year)
+        clean = C.apply_statistics(rows, C.survey_statistics(rows)).select("row_id", *schema.CLEAN_COLUMNS)
+        catalog.write_star(spark, W.build_star(clean, read_parks(spark, data_dir)).tables(), database, home, release=year)
+    counted = {"fact_observations": "Facts", "dim_species": "Species", "dim_plot": "Plots", "dim_observer": "Observers"}
+    if not spark.catalog.databaseExists(database):
+        return spark.createDataFrame([], f"Release int, {', '.join(f'{c} bigint' for c in counted.values())}, Is_Current boolean")
+    found = catalog.star_releases(spark, database)
+    for name, column in counted.items():
+        sizes = spark.table(f"`{database}`.`{name}_loads`").groupBy("Load").agg(F.count("*").alias(column))
+        found = found.join(sizes, "Load", "left").fillna(0, [column])
+    return found.select("Release", *counted.values(), "Is_Current")
+
+
 def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the detections that can't load to a quarantine table and list their faulty values.
 
@@ -206,6 +240,63 @@ def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("row_id", "source_file", "Source_Sheet", "sheet_row", F.inline("Faults"))
 
 
+# --------------------------------------------------------------------------- imports
+
+SHEET_ROW = ("row_id", "file_id", "source_file", "sheet_row")
+
+
+def import_workbooks(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
+    """Import uploaded workbooks that `target` doesn't have yet; returns the log of all imports.
+
+    The folder holds the fact rows, the dimensions, the rejected rows as typed, and the log, one row
+    per file. Facts and rejected rows carry the id of their import, and only imports in the log count.
+    It is written last, so what a stopped import left behind is never read.
+    """
+    log_dir, dims, run = f"{target}/import_log", f"{target}/dims", uuid.uuid4().hex
+    done = _read_if_present(spark, log_dir)
+    new = files if done is None else join_small(files, done.select("file_id"), on="file_id", how="left_anti")
+    read = W.written_copy(read_workbooks(new), "uploaded-rows")
+    # Rows are numbered within their file, so that ids stay the same whatever else is imported.
+    place = F.row_number().over(Window.partitionBy("file_id").orderBy("Source_Sheet", "sheet_row"))
+    aligned = (read.where("Problem IS NULL").withColumn("row_id", F.shiftleft("file_id", 32) + place)
+               .select(*SHEET_ROW, *schema.ALIGNED_COLUMNS))
+    stg = W.stage_clean(W.written_copy(C.clean_observations(aligned, SHEET_ROW), "uploaded-clean"), carry=SHEET_ROW)
+    observers = _extend_observers(spark, stg, f"{dims}/dim_observer")
+    _extend_dim(spark, W.build_dim_species(stg), "AOU_Code", f"{dims}/dim_species")
+    _extend_dim(spark, W.build_dim_plot(stg), "Plot_Name", f"{dims}/dim_plot")
+    facts = W.build_fact(stg, observers, with_ids=False, carry=SHEET_ROW[1:]).drop("Observation_ID")
+    facts.withColumn("Import", F.lit(run)).write.mode("append").parquet(f"{target}/fact_observations")
+    W.rejected_rows(aligned).withColumn("Import", F.lit(run)).write.mode("append").parquet(f"{target}/rejected")
+
+    def written(name: str) -> DataFrame:
+        return spark.read.parquet(f"{target}/{name}").where(F.col("Import") == run)
+
+    day = F.to_date(F.col("Date_Key").cast("string"), "yyyyMMdd")
+    found = read.groupBy("file_id").agg(F.bool_and(F.isnull("Problem")).alias("Readable"),
+                                        F.count_distinct("Source_Sheet").alias("Sheets"), F.count("sheet_row").alias("Rows_Read"))
+    loaded = written("fact_observations").groupBy("file_id").agg(
+        F.count("*").alias("Rows_Loaded"), F.min(day).alias("First_Date"), F.max(day).alias("Last_Date"))
+    rejected = written("rejected").groupBy("file_id").agg(F.count("*").alias("Rows_Rejected"))
+    counts = ["Sheets", "Rows_Read", "Rows_Loaded", "Rows_Rejected"]
+    entries = (new.select(*FILE_COLUMNS).join(found, "file_id", "left").join(loaded, "file_id", "left").join(rejected, "file_id", "left")
+               .fillna(0, counts).fillna(True, ["Readable"])
+               .select(*FILE_COLUMNS, "Readable", *counts, "First_Date", "Last_Date", F.lit(run).alias("Import")))
+    entries.write.mode("append").parquet(log_dir)
+    return spark.read.parquet(log_dir)
+
+
+def imported_facts(spark: SparkSession, target: str) -> DataFrame:
+    """The fact rows of all finished imports."""
+    finished = spark.read.parquet(f"{target}/import_log").select("Import").distinct()
+    return join_small(spark.read.parquet(f"{target}/fact_observations"), finished, on="Import", how="left_semi")
+
+
+def import_uploaded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the uploaded workbooks and return the import log, one row per file."""
+    target = shared_work_dir(spark, "import")
+    return import_workbooks(spark, read_workbook_files(spark, data_dir), target).drop("Import")
+
+
 # --------------------------------------------------------------------------- merges
 
 SHEET_KEY = ["source_file", "Source_Sheet", "sheet_row"]

@@ -1,7 +1,8 @@
 """Reader of survey workbooks as they were uploaded: one XLSX file per row of a table.
 
 An XLSX file is a zip archive of XML parts. Each task unpacks its own files with Python's
-standard library, one at a time, so memory is bounded by a batch of files, whatever their number.
+standard library, one at a time, and parses a sheet row by row, so that a sheet of a million rows
+takes no more memory than one of a thousand.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -56,14 +59,30 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for i in range(batch.num_rows):
             file = {name: batch.column(name)[i].as_py() for name in [*FILE_COLUMNS, "content"]}
             content = file.pop("content")
-            try:
-                rows = list(workbook_rows(content or b""))
-            except INCOMPLETE as problem:
-                rows = [{"Problem": f"{type(problem).__name__}: {problem}"}]
-            if rows:
+            for rows in checked_rows(content or b""):
                 yield pa.RecordBatch.from_pylist([file | row for row in rows], schema=ROW_SCHEMA)
 
 
+def checked_rows(content: bytes, together: int = 5_000) -> Iterator[list[dict]]:
+    """The rows of a workbook, `together` at a time; only a Problem if the file breaks off anywhere.
+
+    A larger file is read to its end once before any row is given out.
+    """
+    try:
+        rows = workbook_rows(content)
+        first = list(islice(rows, together))
+        more = sum(1 for _ in rows)
+    except INCOMPLETE as problem:
+        yield [{"Problem": f"{type(problem).__name__}: {problem}"}]
+        return
+    if first:
+        yield first
+    if more:
+        rows = islice(workbook_rows(content), together, None)
+        while batch := list(islice(rows, together)):
+            yield batch
+
+
 def workbook_rows(content: bytes) -> Iterator[dict]:
     """The rows below the header of each sheet that hold a value, as column -> text."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
@@ -71,18 +90,33 @@ def workbook_rows(content: bytes) -> Iterator[dict]:
                  for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
         strings = []
         if "xl/sharedStrings.xml" in book.namelist():
-            strings = [text_of(item) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+            with book.open("xl/sharedStrings.xml") as part:
+                strings = [text_of(item) for item in elements(part, "si")]
         for sheet in ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
             link = next(value for name, value in sheet.items() if name.endswith("}id"))
             header = None
-            for number, cells in sheet_rows(book.read(links[link]), strings):
-                if header is None:
-                    names = {place: str(value).strip() for place, value in cells.items()}
-                    header = {place: RENAMES.get(name, name) for place, name in names.items()}
-                elif cells:
-                    row = {header[place]: cell_text(header[place], value)
-                           for place, value in cells.items() if header.get(place) in SHEET_COLUMNS}
-                    yield row | {"Source_Sheet": sheet.get("name"), "sheet_row": number}
+            with book.open(links[link]) as part:
+                for number, cells in sheet_rows(part, strings):
+                    if header is None:
+                        names = {place: str(value).strip() for place, value in cells.items()}
+                        header = {place: RENAMES.get(name, name) for place, name in names.items()}
+                    elif cells:
+                        row = {header[place]: cell_text(header[place], value)
+                               for place, value in cells.items() if header.get(place) in SHEET_COLUMNS}
+                        yield row | {"Source_Sheet": sheet.get("name"), "sheet_row": number}
+
+
+def elements(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements of that name one by one as the part is read; each is dropped after use."""
+    open_elements: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(part, events=("start", "end")):
+        if event == "start":
+            open_elements.append(element)
+            continue
+        open_elements.pop()
+        if element.tag.rpartition("}")[2] == name:
+            yield element
+            open_elements[-1].remove(element)
 
 
 def column_number(reference: str) -> int:
@@ -93,10 +127,10 @@ def column_number(reference: str) -> int:
     return number
 
 
-def sheet_rows(part: bytes, strings: list[str]) -> Iterator[tuple[int, dict[int, str | bool | float]]]:
+def sheet_rows(part: IO[bytes], strings: list[str]) -> Iterator[tuple[int, dict[int, str | bool | float]]]:
     """Each row of a sheet: its number, and its cells with a value by column number."""
     number = 0
-    for row in ElementTree.fromstring(part).iterfind("{*}sheetData/{*}row"):
+    for row in elements(part, "row"):
         number = int(row.get("r", number + 1))
         cells, place = {}, 0
         for cell in row.iterfind("{*}c"):

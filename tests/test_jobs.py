@@ -10,6 +10,7 @@ from compare import assert_same, duckdb_result
 from pointcount import schema
 from pointcount.operators.clean import normalize_loaded
 from pointcount.operators.dedup import dedup_by_key, dedup_exact, deduplicate
+from pointcount.operators.joins import drop_rows
 from pointcount.plans import analyses, jobs, reference_sql
 from pointcount.plans.inputs import clean_rows
 from pointcount.sources.csv import read_clean_csv, read_text_csv, write_clean_csv
@@ -35,6 +36,16 @@ def test_dedup_keeps_lowest_row_id(spark):
     assert [r[0] for r in dedup_by_key(dedup_exact(df)).select("row_id").collect()] == [2]
 
 
+def test_dropping_many_rows_in_ranges(spark):
+    rows = spark.range(-50, 1000).withColumn("text", F.lit("x")).union(spark.createDataFrame([(None, "y")], "id long, text string"))
+    dropped = spark.range(-50, 1000, 3)
+    for most in (10_000, 20):
+        left = drop_rows(rows, dropped, "id", max_rows=most)
+        assert sorted(r["id"] for r in left.where("id IS NOT NULL").collect()) == [i for i in range(-50, 1000) if (i + 50) % 3]
+        assert left.where("id IS NULL").count() == 1
+        assert "hashpartitioning(id" not in left._jdf.queryExecution().toString()
+
+
 def test_dedup_job_counts_and_rows(spark, odd_dir):
     from pathlib import Path
 
@@ -49,7 +60,7 @@ def test_dedup_job_counts_and_rows(spark, odd_dir):
     assert sorted(r[0] for r in written.select("row_id").collect()) == \
         sorted(r[0] for r in deduplicate(clean).select("row_id").collect())
     base = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
-    assert not list(base.glob("clean-before-dedup-*")) and not list(base.glob("clean-exact-dedup-*"))
+    assert not list(base.glob("clean-before-dedup-*"))
 
 
 def test_csv_round_trip_with_awkward_text(spark, small_dir):

@@ -124,8 +124,7 @@ def test_views_are_permanent_and_follow_their_tables(spark, small_dir):
         view = other.table(f"survey_views.{name}")
         assert view.columns == expected.columns
         assert view.select(exact).exceptAll(expected.select(exact)).count() == 0 and view.count() == expected.count()
-    rows.limit(1).withColumn("Admin_Unit_Code", F.lit("NEW")).select(*rows.columns).write.insertInto(
-        "survey_views.fact_observations")
+    catalog.add_rows(spark, "survey_views", "fact_observations", rows.limit(1).withColumn("Admin_Unit_Code", F.lit("NEW")))
     assert spark.newSession().table("survey_views.vw_diversity_by_unit").where("Admin_Unit_Code = 'NEW'").count() == 1
 
 

@@ -6,7 +6,7 @@ import io
 import zipfile
 
 from pointcount.plans import jobs
-from pointcount.sources.workbooks import read_workbooks
+from pointcount.sources.workbooks import checked_rows, read_workbooks
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -60,3 +60,14 @@ def test_uploaded_workbooks(spark, small_dir):
     assert 0 < rows.select("file_id").distinct().count() <= files.count()
     assert rows.count() == rows.select("file_id", "Source_Sheet", "sheet_row").distinct().count()
     assert rows.where("Common_Name IS NOT NULL").count() > 0.9 * rows.count()
+
+
+def test_large_sheets_are_read_in_parts():
+    rows = "".join(f'<row r="{i}">{inline(f"B{i}", f"day {i}")}</row>' for i in range(2, 26))
+    book = workbook({"ANTI": HEADER + rows, "CATO": HEADER + rows})
+    parts = list(checked_rows(book, together=10))
+    assert [len(p) for p in parts] == [10, 10, 10, 10, 8]
+    assert [r["sheet_row"] for p in parts for r in p] == [*range(2, 26)] * 2
+    # A sheet that breaks off after its first rows gives no rows at all.
+    torn = workbook({"ANTI": HEADER + rows, "CATO": HEADER + rows + "<row>"})
+    assert [list(r) for p in checked_rows(torn, together=10) for r in p] == [["Problem"]]
