@@ -104,7 +104,8 @@ class PieceModel:
         if rules.precompiled_charsmap:
             steps.append(normalizers.Precompiled(rules.precompiled_charsmap))
         if rules.remove_extra_whitespaces:
-            steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+            # Only spaces are extra; line breaks belong to the text.
+            steps += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
         if rules.add_dummy_prefix and not self.word_by_word:
             steps.append(normalizers.Prepend(" "))
         if rules.escape_whitespaces:
