@@ -219,6 +219,16 @@ def build_fact(stg: DataFrame, dim_observer: DataFrame, loaded_at: dt.datetime |
     return numbered.select("Observation_ID", *[c for c in fact.columns])
 
 
+def fact_keys(stg: DataFrame, dim_observer: DataFrame) -> DataFrame:
+    """The ids and keys of the rows that `build_fact` gives, without their other columns."""
+    observers = dim_observer.select(F.col("Observer_Name").alias("Observer"), "Observer_ID")
+    date = iso_date_prefix("Date")
+    keys = join_small(filter_required(stg), observers, on="Observer", how="inner").select(
+        "row_id", UNIT, "Plot_Name", (F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)).cast("int").alias("Date_Key"),
+        "Observer_ID", "AOU_Code", HABITAT)
+    return number_rows(keys)
+
+
 def typed_fact(clean: DataFrame) -> DataFrame:
     """The rows of `build_fact` typed straight from clean rows, for analyses.
 

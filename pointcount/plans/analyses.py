@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointcount.operators import communities as CO
 from pointcount.operators import conservation as R
 from pointcount.operators import environment as E
 from pointcount.operators import filters as FL
@@ -376,3 +377,19 @@ def run_user_statements(spark: SparkSession, data_dir: str, statements: Sequence
     """What becomes of each statement typed by a user, run over the default selection."""
     selected = FL.filter_observations(clean_rows(spark, data_dir))
     return spark.createDataFrame(run_statements(selected, statements), "Statement int, Outcome string, Rows bigint, Columns int")
+
+
+# ------------------------------------------------------------------ communities
+def richness_at_equal_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species richness of parks and habitats as if each had been surveyed ten times."""
+    return CO.richness_at_effort(detections(spark, data_dir))
+
+
+def species_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sites that each species occupies, seen there or not."""
+    return CO.species_occupancy(detections(spark, data_dir))
+
+
+def community_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the bird communities of each two parks and habitats are."""
+    return CO.community_similarity(detections(spark, data_dir))

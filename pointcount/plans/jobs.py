@@ -20,6 +20,7 @@ from pointcount import schema
 from pointcount.operators import clean as C
 from pointcount.operators import warehouse as W
 from pointcount.operators.align import align_habitats, union_sources
+from pointcount.operators.communities import survey_table
 from pointcount.operators.dedup import dedup_by_key, repeated_rows
 from pointcount.operators.joins import drop_rows, join_small
 from pointcount.operators.profile import null_profile
@@ -130,6 +131,12 @@ def normalize_loaded_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                          "Month_Name", "Year", "At_Risk")
 
 
+def build_survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the survey table, one row per survey with its conditions and what it found."""
+    from pointcount.plans.inputs import clean_rows
+    return W.written_copy(survey_table(clean_rows(spark, data_dir)), "surveys")
+
+
 def read_survey_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploaded XLSX workbooks into one table of detection rows, all values as text.
 

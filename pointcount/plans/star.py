@@ -170,7 +170,15 @@ def flyover_share_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.flyover_share_by_species(s.fact, s.dim_species)
 
 
+# Clean columns that the detail rows and their dimensions come from.
+DETAIL_COLUMNS = ["Admin_Unit_Code", "Sub_Unit_Code", "Site_Name", "Plot_Name", "Location_Type", "Year", "Date", "Observer",
+                  "Common_Name", "Scientific_Name", "AcceptedTSN", "TaxonCode", "AOU_Code", "PIF_Watchlist_Status",
+                  "Regional_Stewardship_Status", "Habitat_Source"]
+
+
 def star_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows enriched with all four dimensions."""
-    s = numbered_star(spark, data_dir)
-    return V.star_detail(s.fact, s.dim_date, s.dim_species, s.dim_plot, s.dim_observer)
+    """Fact rows enriched with all four dimensions; only the columns they need are written and numbered."""
+    rows = W.written_copy(detections(spark, data_dir).select("row_id", *DETAIL_COLUMNS), "detail-rows")
+    stg = W.stage_clean(rows, DETAIL_COLUMNS)
+    observers = W.build_dim_observer(stg)
+    return V.star_detail(W.fact_keys(stg, observers), W.build_dim_date(spark), W.build_dim_species(stg), W.build_dim_plot(stg), observers)
