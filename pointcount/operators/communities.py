@@ -108,12 +108,12 @@ def most_likely(found: int, missed: int, seen: int, unseen: dict[int, int]) -> t
     if not seen:
         return 0.0, 0.0
     low, high, best = 0.0, 1.0, (0.0, 0.0)
-    for _ in range(12):
-        p = np.linspace(low, high, 201)
+    for _ in range(8):
+        p = np.linspace(low, high, 101)
         p = p[p > 0]
         empty = (1 - p[:, None]) ** visits
         left, right = np.zeros(len(p)), np.ones(len(p))
-        for _ in range(50):
+        for _ in range(40):
             psi = (left + right) / 2
             slope = seen / psi - (sites * (1 - empty) / np.maximum(1 - psi[:, None] * (1 - empty), 1e-300)).sum(axis=1)
             left, right = np.where(slope > 0, psi, left), np.where(slope > 0, right, psi)
@@ -121,7 +121,7 @@ def most_likely(found: int, missed: int, seen: int, unseen: dict[int, int]) -> t
             fit = seen * np.log(right) + found * np.log(p) + (missed * np.log(1 - p) if missed else 0)
             fit += np.where(sites > 0, sites * np.log(np.maximum(1 - right[:, None] * (1 - empty), 0)), 0).sum(axis=1)
         top = int(np.nanargmax(fit))
-        best, step = (float(right[top]), float(p[top])), (high - low) / 200
+        best, step = (float(right[top]), float(p[top])), (high - low) / 100
         low, high = max(p[top] - 2 * step, 0.0), min(p[top] + 2 * step, 1.0)
     return best
 
@@ -150,5 +150,7 @@ def species_occupancy(obs: DataFrame) -> DataFrame:
             yield df[[HABITAT, "Common_Name", "Sites", "Sites_Seen"]].assign(
                 Occupancy=[psi for psi, _ in fits], Detection=[p for _, p in fits])
 
-    return seen.join(sizes, HABITAT).withColumn("unseen", unseen).drop("all", "seen").mapInPandas(
+    # A few hundred species would fit into one task, but each takes a while.
+    tasks = obs.sparkSession.sparkContext.defaultParallelism
+    return seen.join(sizes, HABITAT).withColumn("unseen", unseen).drop("all", "seen").repartition(tasks, "Common_Name").mapInPandas(
         estimate, f"{HABITAT} string, Common_Name string, Sites bigint, Sites_Seen bigint, Occupancy double, Detection double")
