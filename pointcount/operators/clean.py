@@ -22,6 +22,7 @@ from pointcount.functions.numeric import round_half_even
 from pointcount.functions.text import (date_value, decimal_value, hour_of, integral_value,
                                        strip, text_flag, time_text)
 from pointcount.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_lookup
+from pointcount.operators.quantiles import exact_quantiles
 
 HABITAT = "Habitat_Source"
 UNIT = "Admin_Unit_Code"
@@ -64,20 +65,18 @@ def iqr_fences(df: DataFrame, col: str = "Temperature", by: Sequence[str] = (HAB
     Quartiles interpolate linearly at position p*(n-1). Fences are
     Q1 - k*IQR and Q3 + k*IQR rounded to one decimal, ties to even.
     """
-    quart = df.groupBy(*by).agg(
-        F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    return _fences_from_quartiles(quart, k)
+    return _fences_from_quartiles(exact_quantiles(df, by, col, (0.25, 0.75)), k)
 
 
 def _fences_from_quartiles(quart: DataFrame, k: float) -> DataFrame:
-    q1 = F.col("_q")[0]
-    q3 = F.col("_q")[1]
+    q1 = F.col("Quantiles")[0]
+    q3 = F.col("Quantiles")[1]
     iqr = q3 - q1
     return (quart
             .withColumns({"Q1": q1, "Q3": q3,
                           "Lower_Fence": round_half_even(q1 - F.lit(k) * iqr, 1),
                           "Upper_Fence": round_half_even(q3 + F.lit(k) * iqr, 1)})
-            .drop("_q"))
+            .drop("Quantiles"))
 
 
 @dataclass
@@ -94,27 +93,25 @@ def survey_statistics(parsed: DataFrame, temperature: str = "Temperature",
                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> SurveyStatistics:
     """Temperature fences per habitat and humidity medians per habitat and unit.
 
-    One scan with two grouping sets computes both; partial aggregation keeps the
-    shuffle at one small record per group and task. `parsed` must hold numeric
-    Temperature and Humidity (see `coerce_numeric`). The result is checked for size
-    and, when small, held as local relations so every later join broadcasts it. The few
-    fences are checked on their own when there are too many medians: without a broadcast,
-    that join would shuffle all rows on two habitats.
+    One scan counts the values of both, and the counts give exact quantiles however many
+    different values there are. `parsed` must hold numeric Temperature and Humidity (see
+    `coerce_numeric`). The result is checked for size and, when small, held as local
+    relations so every later join broadcasts it. The few fences are checked on their own when
+    there are too many medians: without a broadcast, that join would shuffle all rows on two
+    habitats.
     """
-    gid = "_gid"
-    stats = (parsed
-             .groupingSets([[HABITAT], [HABITAT, UNIT]], HABITAT, UNIT)
-             .agg(F.percentile(F.col(temperature), F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-                  F.median(F.col(humidity)).alias("Humidity_Median"),
-                  F.grouping_id().alias(gid)))
+    measures = parsed.select(F.inline(F.array(
+        F.struct(F.lit("t").alias("Measure"), HABITAT, F.lit(None).cast("string").alias(UNIT), F.col(temperature).alias("Value")),
+        F.struct(F.lit("h").alias("Measure"), HABITAT, UNIT, F.col(humidity).alias("Value")))))
+    stats = exact_quantiles(measures, ["Measure", HABITAT, UNIT], "Value", (0.25, 0.5, 0.75))
     stats, small = bounded_lookup(stats, max_rows)
     fences = _fences_from_quartiles(
-        stats.where(F.col(gid) == 1).select(HABITAT, "_q"), k)
+        stats.where("Measure = 't'").select(HABITAT, F.array(F.col("Quantiles")[0], F.col("Quantiles")[2]).alias("Quantiles")), k)
     few_habitats = small
     if not small:
         fences, few_habitats = bounded_lookup(fences, max_rows)
-    medians = (stats.where((F.col(gid) == 0) & F.col(UNIT).isNotNull())
-               .select(HABITAT, UNIT, "Humidity_Median"))
+    medians = (stats.where((F.col("Measure") == "h") & F.col(UNIT).isNotNull())
+               .select(HABITAT, UNIT, F.col("Quantiles")[1].alias("Humidity_Median")))
     return SurveyStatistics(fences, medians, few_habitats, small)
 
 

@@ -16,6 +16,7 @@ from pointcount.functions.labels import order_of
 from pointcount.functions.numeric import percent, ratio, round_half_even
 from pointcount.functions.stats import p_value
 from pointcount.operators.joins import join_small
+from pointcount.operators.quantiles import exact_quantiles
 from pointcount.operators.ranking import order_by_category, with_position
 
 UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
@@ -24,11 +25,12 @@ UNIT, HABITAT = "Admin_Unit_Code", "Habitat_Source"
 def describe_by_group(obs: DataFrame, col: str = "Temperature",
                       by: Sequence[str] = (HABITAT,)) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max, to one decimal."""
-    q = F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = (obs.where(F.col(col).isNotNull()).groupBy(*by)
+    obs, group = obs.where(F.col(col).isNotNull()), F.struct(*by).alias("_group")
+    quartiles = exact_quantiles(obs, by, col, (0.25, 0.5, 0.75)).select(group, F.col("Quantiles").alias("_q"))
+    agg = (obs.groupBy(group)
            .agg(F.count(F.lit(1)).alias("n"), exact_mean(col).alias("mean"),
-                F.stddev_samp(col).alias("std"), F.min(col).alias("min"),
-                q.alias("_q"), F.max(col).alias("max")))
+                F.stddev_samp(col).alias("std"), F.min(col).alias("min"), F.max(col).alias("max"))
+           .join(quartiles, "_group").select("_group.*", "n", "mean", "std", "min", "max", "_q"))
 
     def r(c):
         return round_half_even(c, 1)
