@@ -3,22 +3,22 @@
 Everything runs on Spark's built-in functions. Assignments to names such as `password`,
 access keys and long hex strings are always reported. Any other long token that mixes
 letters and digits is judged by its symbols: their alphabet (hex, base 32 or base 64) is
-inferred, then three tests look for structure: a chi-squared test of uniform use, a runs
-test and a test of serial correlation. Fisher's method joins their p-values. Ordinary
-identifiers fail the battery; random keys don't.
+inferred, then four tests look for structure: chi-squared tests of how evenly single symbols
+and kinds of symbols (capitals, small letters, others) are used, a runs test and a test of
+serial correlation. Fisher's method joins their p-values. Ordinary identifiers fail the
+battery; random keys don't.
 
-Short tokens give weak tests and long ones strong tests, so dismissals are decided
-within each class of length: the Benjamini-Hochberg procedure over all tokens of the
-class bounds the share of random tokens among those dismissed.
+Short tokens give weak tests and long ones strong tests, so the limit is set within each class
+of length, such that few of the reported tokens are ordinary ones (see `report_limits`).
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pointcount.llm.common import saved
 from pointcount.llm.spans import matches, merged
@@ -39,7 +39,9 @@ ENCODINGS = (
     ("^[A-Za-z0-9+/]+$", UPPER + UPPER.lower() + DIGITS + "+/"),
     ("^.*$", UPPER + UPPER.lower() + DIGITS + "-_+/"),
 )
-FALSE_DISMISSALS = 0.05
+# Largest share of ordinary tokens among the reported ones, and the p-value below which no token is reported.
+FALSE_REPORTS = 0.1
+LEAST_P = 0.01
 # p-values are pooled in steps of a twentieth of a power of ten.
 STEPS = 20
 
@@ -62,6 +64,13 @@ def randomness(token: Column) -> Column:
         spread = 2 / (9 * (size - 1))
         uniform = _upper_tail((F.cbrt(F.greatest(chi, F.lit(0.0)) / (size - 1)) - (1 - spread)) / math.sqrt(spread))
 
+        kinds = [(shape, sum(map(kind, alphabet)) / size) for shape, kind in (
+            ("[^A-Z]", str.isupper), ("[^a-z]", str.islower), ("[A-Za-z]", lambda c: not c.isalpha()))]
+        kinds = [(F.char_length(F.regexp_replace(body, shape, "")), share) for shape, share in kinds if share]
+        uneven = sum(used * used / (n * share) for used, share in kinds) - n
+        # Chi-squared with two degrees of freedom, or with one.
+        mixed = F.exp(-uneven / 2) if len(kinds) == 3 else 2 * _upper_tail(F.sqrt(F.greatest(uneven, F.lit(0.0))))
+
         x = F.transform(F.filter(F.split(body, ""), lambda c: c != ""),
                         lambda c: F.instr(F.lit(alphabet), c) - 1 - (size - 1) / 2)
         pairs = F.zip_with(F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1),
@@ -71,9 +80,8 @@ def randomness(token: Column) -> Column:
         runs = 2 * _upper_tail(F.abs(turns - (n - 1) / 2) / (F.sqrt(n - 1) / 2))
         joint = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + p["a"] * p["b"])
         serial = 2 * _upper_tail(F.abs(joint) / (F.sqrt(n - 1) * (size * size - 1) / 12))
-        half = -(F.log(F.greatest(uniform, F.lit(1e-99))) + F.log(F.greatest(runs, F.lit(1e-99)))
-                 + F.log(F.greatest(serial, F.lit(1e-99))))
-        return F.exp(-half) * (1 + half + half * half / 2)
+        half = -sum(F.log(F.greatest(p, F.lit(1e-99))) for p in (uniform, mixed, runs, serial))
+        return F.least(F.exp(-half) * (1 + half + half * half / 2 + half * half * half / 6), F.lit(1.0))
 
     return F.coalesce(*[F.when(body.rlike(shape), battery(alphabet)) for shape, alphabet in ENCODINGS])
 
@@ -84,21 +92,32 @@ def length_class(token: Column) -> Column:
     return F.when(n < 32, 0).when(n < 48, 1).when(n < 64, 2).otherwise(3)
 
 
-def dismissal_limits(tokens: DataFrame) -> dict[int, float]:
-    """Per length class, the largest p-value at which a token is dismissed (Benjamini-Hochberg).
+def report_limits(tokens: DataFrame) -> dict[int, float]:
+    """Per length class, the p-value above which tokens are reported.
 
-    `tokens` has columns class and p. Only counts of pooled p-values are ordered, and at
-    most one row per class reaches the driver.
+    `tokens` has columns class and p. Random tokens have evenly spread p-values and ordinary
+    ones low p-values, so twice the tokens above one half estimates how many random ones there
+    are. The limit is the lowest at which ordinary tokens make up at most FALSE_REPORTS of those
+    reported, as far as that estimate, taken two standard errors high, can tell. Only counts of
+    pooled p-values reach the driver: a few dozen for each class.
     """
-    step = F.floor(F.log10(F.greatest("p", F.lit(1e-99))) * STEPS)
-    pooled = tokens.groupBy("class", step.alias("step")).count()
-    by = Window.partitionBy("class")
-    upto = F.sum("count").over(by.orderBy("step"))
-    top = F.pow(F.lit(10.0), (F.col("step") + 1) / STEPS)
-    limits = (pooled.withColumn("upto", upto).withColumn("all", F.sum("count").over(by)).withColumn("top", top)
-              .where(F.col("top") <= FALSE_DISMISSALS * F.col("upto") / F.col("all"))
-              .groupBy("class").agg(F.max("top").alias("top")))
-    return {r["class"]: r["top"] for r in limits.collect()}
+    lowest, half = round(math.log10(LEAST_P) * STEPS), math.floor(math.log10(0.5) * STEPS) + 1
+    step = F.greatest(F.floor(F.log10(F.greatest("p", F.lit(1e-99))) * STEPS), F.lit(lowest))
+    pooled = defaultdict(dict)
+    for row in tokens.groupBy("class", step.alias("step")).count().collect():
+        pooled[row["class"]][row["step"]] = row["count"]
+
+    def limit(counts: dict[int, int]) -> float:
+        high = sum(n for s, n in counts.items() if s >= half)
+        random = (high + 1 + 2 * math.sqrt(high + 1)) / (1 - 10 ** (half / STEPS))
+        for s in range(lowest, 0):
+            top = 10 ** ((s + 1) / STEPS)
+            reported = sum(n for other, n in counts.items() if other > s)
+            if reported - random * (1 - top) <= FALSE_REPORTS * reported:
+                return top
+        return 1.0
+
+    return {length: limit(counts) for length, counts in pooled.items()}
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,7 +143,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         length_class(t["value"]).alias("class"), randomness(t["value"]).alias("p")))
     found = saved(spans.select("doc_id", "base", judged.alias("tokens")), "secret-spans")
 
-    limits = dismissal_limits(found.select(F.inline("tokens")).select("class", "p"))
+    limits = report_limits(found.select(F.inline("tokens")).select("class", "p"))
     limit = lambda c: F.coalesce(*[F.when(c == k, F.lit(top)) for k, top in limits.items()], F.lit(0.0))
     random = merged({"random": F.filter("tokens", lambda t: t["p"] > limit(t["class"]))})
     # Kinds are ordered as listed above where two spans start together.
