@@ -3,17 +3,21 @@
 Labelled documents give each term a weight: how much likelier it is in toxic texts. The
 terms form a trie. Scanning a word walks the trie and a Levenshtein automaton at once:
 a state is the set of trie nodes still reachable with the errors spent, and states and
-steps are kept, so most words cost a few look-ups. Hits then count within a window of
-words, and terms that stand in quotation marks or after a reporting word count less.
+steps are kept, so most words cost a few look-ups. An error is a letter too many, left out
+or wrong, or two neighbours swapped. Letters kept apart by single signs are read as one
+word too. Hits then count within a window of words, and terms that stand within a
+quotation or after a reporting word count less.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +30,7 @@ from pointcount.llm.simhash import drop_near_copies
 WORD = re.compile(r"[^\W\d_](?:[\w]*[^\W\d_])?")
 # Stems of these lengths count as terms too, since other forms of a word share them.
 STEMS = range(5, 9)
-# Words at least this long are also matched with one error; the first letter must be right.
+# Words at least this long are also matched with one error.
 FUZZY_LENGTH = 5
 # Share of a term's uses that are expected to be misspelled.
 MISSPELLED = 0.05
@@ -34,10 +38,12 @@ LEAST_WEIGHT = 3.0
 WINDOW = 12
 QUOTED = 0.25
 REPORTING = frozenset("called calls said says word words quote quoted term".split())
-# Closing marks by opening mark, and how far from a quoted word both may stand.
+# Signs that may part the letters of a disguised word; the second kind stands for a letter.
+PARTING, MASKING = frozenset("-._+~·"), frozenset("*@#$!%&")
+# Closing marks by opening mark.
 QUOTES = {'"': '"', "'": "'", "`": "`'", "“": "”", "”": "”", "„": "“”", "‘": "’", "’": "’", "‚": "‘’", "«": "»", "»": "«"}
-QUOTE_REACH = 12
-REMEMBERED = 200_000
+MARK = re.compile("[\\n" + "".join(QUOTES) + "]")
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 
 
 @dataclass
@@ -67,29 +73,35 @@ class TermScanner:
             else:
                 node.term = text
                 if len(text) >= FUZZY_LENGTH:
-                    for n in path:
+                    for n in [self.root, *path]:
                         n.fuzzy = True
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
         self.known: dict[str, tuple[str, int] | None] = {}
 
     def _step(self, state: frozenset, ch: str) -> frozenset:
+        """The states after one more letter. A state is a node, the errors so far, and the letter that must come next, if any."""
         reached = set()
-        for node, errors in state:
+        for node, errors, due in state:
+            if due:
+                if ch == due:
+                    reached.add((node, errors, None))
+                continue
             if ch in node.next and (not errors or node.next[ch].fuzzy):
-                reached.add((node.next[ch], errors))
+                reached.add((node.next[ch], errors, None))
             if not errors and node.fuzzy:
-                reached.add((node, 1))  # a letter too many
-                for other in node.next.values():
+                reached.add((node, 1, None))  # a letter too many
+                for letter, other in node.next.items():
                     if other.fuzzy:
-                        reached.add((other, 1))  # a wrong letter
+                        reached.add((other, 1, None))  # a wrong letter
                         if ch in other.next and other.next[ch].fuzzy:
-                            reached.add((other.next[ch], 1))  # a letter left out
+                            reached.add((other.next[ch], 1, None))  # a letter left out
+                            reached.add((other.next[ch], 1, letter))  # two letters swapped
         return frozenset(reached)
 
     def find(self, word: str) -> tuple[str, int] | None:
         if word in self.known:
             return self.known[word]
-        state, stem = frozenset([(self.root, 0)]), None
+        state, stem = frozenset([(self.root, 0, None)]), None
         for ch in word:
             steps = self.steps.setdefault(state, {})
             if ch not in steps:
@@ -97,10 +109,10 @@ class TermScanner:
             state = steps[ch]
             if not state:
                 break
-            stem = next((n.stem for n, e in state if n.stem and not e), stem)
-        ends = [(1, n.term) if e else (0, n.term) for n, e in state if n.term and (not e or n.fuzzy)]
+            stem = next((n.stem for n, e, _ in state if n.stem and not e), stem)
+        ends = [(1, n.term) if e else (0, n.term) for n, e, due in state if n.term and not due and (not e or n.fuzzy)]
         # A last letter left out leaves the walk one step short of a term.
-        ends += [(1, m.term) for n, e in state if not e and n.fuzzy for m in n.next.values() if m.term and m.fuzzy]
+        ends += [(1, m.term) for n, e, _ in state if not e and n.fuzzy for m in n.next.values() if m.term and m.fuzzy]
         best = min(ends, default=None)
         if best and best[0] == 0:
             found = best[1], 0
@@ -108,7 +120,8 @@ class TermScanner:
             found = (stem + "*", 0) if stem else (best[1], 1) if best else None
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        self.known[word] = found
+        if len(word) <= REMEMBERED_LENGTH:
+            self.known[word] = found
         return found
 
 
@@ -122,19 +135,30 @@ def _closes(text: str, i: int, opening: str) -> bool:
         not text[i - 1].isspace() or text[i] == "»")
 
 
-def quoted(text: str, start: int, end: int) -> bool:
-    """Whether a word stands between an opening mark and its closing mark, or right after a reporting word.
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Start and end of every quotation, from its opening mark to its closing mark on the same line.
 
-    Apostrophes within words are no marks.
+    Apostrophes within words are no marks. Quotations may lie within each other.
     """
-    opening = None
-    for i in range(max(start - QUOTE_REACH, 0), start):
-        if _opens(text, i):
-            opening = text[i]
-        elif opening and _closes(text, i, opening):
-            opening = None
-    if opening and any(_closes(text, i, opening) for i in range(end, min(end + QUOTE_REACH, len(text)))):
-        return True
+    spans: list[tuple[int, int]] = []
+    opened: list[int] = []
+    for m in MARK.finditer(text):
+        i = m.start()
+        if text[i] == "\n":
+            opened = []
+            continue
+        # Only the latest opening mark of each kind is kept, so few are open at a time.
+        start = next((o for o in reversed(opened) if _closes(text, i, text[o])), None)
+        if start is not None:
+            spans.append((start, i))
+            opened = [o for o in opened if o < start]
+        elif _opens(text, i):
+            opened = [o for o in opened if text[o] != text[i]] + [i]
+    return spans
+
+
+def reported(text: str, start: int) -> bool:
+    """Whether the word before `start` is a reporting word."""
     words = WORD.findall(text[max(start - 30, 0):start])
     return bool(words) and words[-1] in REPORTING
 
@@ -153,19 +177,50 @@ class ToxicityModel:
     def scanner(self) -> TermScanner:
         return TermScanner([t for t in self.exact if t[-1] != "*"], [t[:-1] for t in self.exact if t[-1] == "*"])
 
+    def weight(self, word: str, scanner: TermScanner) -> tuple[str, float] | None:
+        """The term that a word stands for and its weight, if it has any."""
+        if found := scanner.find(word):
+            term, errors = found
+            weight = (self.fuzzy if errors else self.exact).get(term, 0.0)
+            if weight and not (errors and word in self.ordinary):
+                return term, weight
+        return None
+
+    def terms(self, text: str, scanner: TermScanner) -> Iterator[tuple[int, int, str, float]]:
+        """Each term in a text: its place among the words, where it starts, and its weight.
+
+        Words that only single signs part are also read as one, when none of them is a term:
+        parting signs are left out, and masking signs stay, as one wrong letter each.
+        """
+        place = parts = start = end = first = 0
+        hit = False
+        for m in chain(WORD.finditer(text), [None]):
+            if not (m and parts and m.start() == end + 1 and (text[end] in PARTING or text[end] in MASKING)):
+                if parts > 1 and not hit:
+                    letters = "".join(ch for ch in text[start:end] if ch not in PARTING)
+                    if weight := self.weight(letters, scanner):
+                        yield first, start, *weight
+                if m is None:
+                    return
+                start, first, parts, hit = m.start(), place + 1, 0, False
+            place, end = place + 1, m.end()
+            parts += 2 if "_" in m[0] else 1
+            if weight := self.weight(m[0], scanner):
+                hit = True
+                yield place, m.start(), *weight
+
     def score(self, text: str | None, scanner: TermScanner) -> float:
         """The chance that a text is toxic: the prior, and the strongest window of distinct terms."""
         text = (text or "").lower()
-        hits, place = [], 0
-        for m in WORD.finditer(text) if scanner.root.next else ():
-            place += 1
-            if found := scanner.find(m[0]):
-                term, errors = found
-                weight = (self.fuzzy if errors else self.exact).get(term, 0.0)
-                if errors and m[0] in self.ordinary:
-                    continue
-                if weight:
-                    hits.append((place, term, weight * (QUOTED if quoted(text, *m.span()) else 1.0)))
+        hits = []
+        if found := list(self.terms(text, scanner)) if scanner.root.next else []:
+            # Quotations in order of their start, each with the furthest end so far.
+            spans = sorted(quotations(text))
+            starts, ends = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+            for place, at, term, weight in found:
+                before = bisect_left(starts, at)
+                quoted = before and ends[before - 1] > at or reported(text, at)
+                hits.append((place, term, weight * (QUOTED if quoted else 1.0)))
         best, first = 0.0, 0
         window: Counter = Counter()
         weights: dict[str, list[float]] = {}
@@ -213,7 +268,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     # A text that was copied many times would make all of its words look toxic.
     texts = saved(drop_near_copies(saved(
         docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        .join(checked_broadcast(marked), "doc_id").dropDuplicates(["text"]), "labelled-texts")), "distinct-texts")
+        .join(checked_broadcast(marked), "doc_id").groupBy("text").agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
+        .select("first.doc_id", "text", "first.toxic"), "labelled-texts")), "distinct-texts")
     total = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
     prior = math.log((toxic + 0.5) / (clean + 0.5))
@@ -262,12 +318,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     # term must be. Otherwise it is a word of its own, and says nothing about other spellings.
     model.ordinary = frozenset(r["term"] for r in near if r["clean"] and not (
         r["toxic"] and r["toxic"] + 0.5 >= ratio * (r["clean"] + 0.5)))
+    # Where one clean text holds an ordinary word near a term, others will hold ones not seen here:
+    # as many as there are words seen once (Good and Turing's estimate).
     scanner, misspelled = model.scanner(), {t: [MISSPELLED * uses[t], 0] for t in exact}
     for r in near:
+        counts = misspelled[scanner.find(r["term"])[0]]
         if r["term"] not in model.ordinary:
-            counts = misspelled[scanner.find(r["term"])[0]]
             counts[0] += r["toxic"]
             counts[1] += r["clean"]
+        elif r["clean"] == 1:
+            counts[1] += 1
     model.fuzzy = {t: weight(*misspelled[t]) for t in exact if t[-1] != "*" and len(t) >= FUZZY_LENGTH}
     return model
 
