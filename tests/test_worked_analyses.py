@@ -134,6 +134,11 @@ def test_profiles(obs):
     assert rows(profile.value_counts(obs, ["Sky_Clean"])) == {
         ("Sky_Clean", "Clear", 4, 50.0), ("Sky_Clean", "Rain", 2, 25.0), ("Sky_Clean", "Other", 1, 12.5),
         ("Sky_Clean", "Overcast", 1, 12.5)}
+    assert rows(profile.describe_table(obs, ["row_id", "Date", "Temperature"])) == {
+        (1, "row_id", "int", True, 8, 3), (2, "Date", "date", False, 8, 3), (3, "Temperature", "double", True, 8, 3)}
+    # Hours 6 and 7 are equally frequent; the earlier one counts as the peak.
+    assert [tuple(r) for r in profile.quality_report(obs, 21).collect()] == [
+        (8, 21, dt.date(2019, 5, 1), dt.date(2020, 6, 1), ["ANTI", "CATO"], 3, 2, 2, "Jun", 6)]
 
 
 def test_diversity_view(obs):
