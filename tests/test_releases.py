@@ -54,6 +54,15 @@ def test_rows_of_a_species_lie_together(spark):
     assert read("AOU_Code", "MC") < 0.15 and read("Admin_Unit_Code", "MANA") < 0.5 and read("At_Risk", True) < 0.12
 
 
+def test_facts_are_sorted_by_plain_columns(spark):
+    facts = spark.range(100).select((F.col("id") % 3 == 0).alias("At_Risk"), F.lit("MC").alias("AOU_Code"), F.lit("CATO").alias("Admin_Unit_Code"),
+                                    (20190501 + F.col("id") % 30).alias("Date_Key"), F.lit("Forest").alias("Habitat_Source"), F.lit(2019).alias("Year"))
+    stored = catalog.laid_out(facts)
+    sorts = [line for line in stored._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Sort [" in line]
+    assert len(sorts) == 1 and "_place" in sorts[0] and "shift" not in sorts[0]
+    assert stored.columns == facts.columns and sorted(stored.collect()) == sorted(facts.collect())
+
+
 def test_species_lookup(spark, small_dir):
     def found(codes, at_risk=False) -> list:
         return [r["Observation_ID"] for r in catalog.species_records(spark, "survey_lookup", codes, at_risk).collect()]
