@@ -145,3 +145,13 @@ def test_append_runs_equal_full_load(spark, small_dir):
     expected = ids.join(raw, "row_id").drop("row_id")
     got = merged.select(*keys, "Admin_Unit_Code", "Plot_Name", "Date_Key", "AOU_Code", "At_Risk")
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_wide_rows_run_compiled(spark, small_dir):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    other = spark.newSession()
+    clean_rows(other, small_dir)
+    assert other.conf.get(setting) == "8000"
+    other.conf.set(setting, "4000")
+    clean_rows(other, small_dir)
+    assert other.conf.get(setting) == "4000"
