@@ -92,6 +92,15 @@ def test_normalize_loaded_picks_date_column_and_defaults_flags(spark):
 
 def test_export_reload_normalised(spark, small_dir):
     out = tempfile.mkdtemp(prefix="csv-") + "/clean"
+def test_csv_files_stay_small(spark):
+    rows = spark.range(10).coalesce(1).select(F.col("id").alias("row_id"), F.lit("calm,\nthen gusts").alias("Wind"))
+    out = tempfile.mkdtemp(prefix="csv-") + "/clean"
+    write_clean_csv(rows, out, columns=["Wind"], rows_per_file=4)
+    back = read_clean_csv(spark, out, columns=["Wind"])
+    assert sorted(r[0] for r in back.groupBy(F.input_file_name()).count().select("count").collect()) == [2, 4, 4]
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
     write_clean_csv(clean_rows(spark, small_dir), out)
     loaded = normalize_loaded(read_text_csv(spark, out))
     clean = clean_rows(spark, small_dir).select("row_id", "Date", "At_Risk")
