@@ -46,6 +46,17 @@ def test_dropping_many_rows_in_ranges(spark):
         assert "hashpartitioning(id" not in left._jdf.queryExecution().toString()
 
 
+def test_dropping_many_rows_scans_once(spark):
+    rows = spark.createDataFrame([(i, "x") for i in [*range(-9000, 9000, 7), 5, 5, 2**40, None]], "id long, text string")
+    dropped = spark.range(-9000, 9000, 3).union(spark.createDataFrame([(2**40,)], "id long"))
+    left = drop_rows(rows, dropped, "id", max_rows=20)
+    expected = [i for i in range(-9000, 9000, 7) if i % 3] + [5, 5]
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    for result in (left, drop_rows(rows, dropped, "id", max_rows=20, max_blocks=1)):
+        assert sorted(r["id"] for r in result.where("id IS NOT NULL").collect()) == sorted(expected)
+        assert result.where("id IS NULL").count() == 1 and result.columns == rows.columns
+
+
 def test_dedup_job_counts_and_rows(spark, odd_dir):
     from pathlib import Path
 
