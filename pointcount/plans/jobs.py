@@ -27,7 +27,7 @@ from pointcount.operators.profile import null_profile
 from pointcount.session import remove_work_dir, shared_work_dir
 from pointcount.sources import catalog
 from pointcount.sources.csv import read_clean_csv, read_text_csv, write_clean_csv
-from pointcount.sources.tables import read_detections, read_parks, read_sheets, read_workbook_files
+from pointcount.sources.tables import HABITAT_TABLES, read_detections, read_parks, read_sheets, read_workbook_files
 from pointcount.sources.workbooks import FILE_COLUMNS, read_workbooks
 
 log = logging.getLogger("pointcount.jobs")
@@ -55,36 +55,39 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
     removed after cleaning (statistics are taken before de-duplication). The clean rows
     are then written once as a working copy, which is removed after the final write;
     copies are found on its digests, and the ids to leave out give the row counts.
+    Habitats are written one by one, so no row is sorted.
     """
     aligned = align_habitats(read_detections(spark, data_dir))
     parsed = C.parse_fields(aligned)
     stats = C.survey_statistics(parsed)
     fences = stats.fences.select(HABITAT, "Lower_Fence", "Upper_Fence")
     outside = ~F.col("Temperature").between(F.col("Lower_Fence"), F.col("Upper_Fence"))
-    marked = join_small(parsed, fences, on=HABITAT).withColumns(
-        {"_capped": outside, "_unfilled": F.col("Humidity").isNull()})
-    # Both counts are taken while the rows are written.
-    counts = Observation("cleaning")
-    result = C.apply_statistics(marked, stats).observe(
-        counts, F.count_if("_capped").alias("capped"),
-        F.count_if(F.col("_unfilled") & F.col("Humidity").isNotNull()).alias("filled"),
-    ).select("row_id", *schema.CLEAN_COLUMNS)
     before = after_exact = None
-    copies = []
+    copies = [shared_work_dir(spark, "clean-before-dedup")] if dedup else []
+    counts = []
+    for habitat in HABITAT_TABLES.values():
+        marked = join_small(parsed.where(F.col(HABITAT) == habitat), fences, on=HABITAT).withColumns(
+            {"_capped": outside, "_unfilled": F.col("Humidity").isNull()})
+        # Both counts are taken while the rows are written.
+        counts.append(Observation(f"cleaning {habitat}"))
+        result = C.apply_statistics(marked, stats).observe(
+            counts[-1], F.count_if("_capped").alias("capped"),
+            F.count_if(F.col("_unfilled") & F.col("Humidity").isNotNull()).alias("filled"),
+        ).select("row_id", *schema.CLEAN_COLUMNS)
+        _write_habitat(result, habitat, copies[0] if dedup else out_dir)
     if dedup:
-        copies = [shared_work_dir(spark, "clean-before-dedup")]
-        result.write.mode("errorifexists").parquet(copies[0])
-        result = spark.read.parquet(copies[0])
+        result = read_clean_table(spark, copies[0])
         before = result.count()
         repeats = W.written_copy(repeated_rows(result, schema.CLEAN_COLUMNS), "exact-repeats")
         after_exact = before - repeats.count()
         result = dedup_by_key(drop_rows(result, repeats, "row_id"))
-    result.write.mode("errorifexists").partitionBy(HABITAT).parquet(out_dir)
+        for habitat in HABITAT_TABLES.values():
+            _write_habitat(result.where(F.col(HABITAT) == habitat), habitat, out_dir)
     written = spark.read.parquet(out_dir)
     for path in copies:
         remove_work_dir(spark, path)
     report = CleanReport(rows=written.count(), fences=[r.asDict() for r in stats.fences.collect()],
-                         capped_rows=counts.get["capped"], filled_humidity=counts.get["filled"],
+                         capped_rows=sum(c.get["capped"] for c in counts), filled_humidity=sum(c.get["filled"] for c in counts),
                          null_profile=[tuple(r) for r in null_profile(written).collect()],
                          rows_before_dedup=before, rows_after_exact_dedup=after_exact)
     if dedup:
@@ -94,6 +97,11 @@ def write_clean_table(spark: SparkSession, data_dir: str, out_dir: str,
     return report
 
 
+def _write_habitat(rows: DataFrame, habitat: str, out_dir: str) -> None:
+    """Write the rows of one habitat as a partition of the clean table."""
+    rows.drop(HABITAT).write.mode("errorifexists").parquet(f"{out_dir}/{HABITAT}={habitat}")
+
+
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean table written by `write_clean_table`, in clean column order."""
     return spark.read.parquet(path).select("row_id", *schema.CLEAN_COLUMNS)
