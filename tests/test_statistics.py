@@ -150,3 +150,13 @@ def test_empty_sheets_by_habitat(spark):
                  empty_sheets(sheets, {"Forest": forest, "Grassland": grass}).collect())
     # P2 has no rows; b.xlsx/P3 has rows only in the forest table, so its grassland sheet is empty.
     assert got == [2, 4]
+
+
+def test_rows_are_numbered_without_moving_them(spark):
+    # The ids fill words of 64 bits to their last bit, and some are negative.
+    ids = [*range(-70, 200), 4095, 4096, 8191, 1 << 40]
+    df = spark.createDataFrame([(i, "F") for i in reversed(ids)], "row_id bigint, Habitat_Source string").repartition(3)
+    numbered = number_rows(df)
+    assert {r["row_id"]: r["Observation_ID"] for r in numbered.collect()} == {v: i + 1 for i, v in enumerate(ids)}
+    # Only the ids before each block are summed in order, not the rows.
+    assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
