@@ -160,3 +160,11 @@ def test_rows_are_numbered_without_moving_them(spark):
     assert {r["row_id"]: r["Observation_ID"] for r in numbered.collect()} == {v: i + 1 for i, v in enumerate(ids)}
     # Only the ids before each block are summed in order, not the rows.
     assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cleaning_copies_a_row_twice(spark):
+    from pointcount import schema
+    from pointcount.operators.clean import parse_fields
+    rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in schema.ALIGNED_COLUMNS)).repartition(2)
+    plan = parse_fields(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" +-:").startswith("Project") for line in plan.splitlines()) == 2
