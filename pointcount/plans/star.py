@@ -8,17 +8,14 @@ rows first and number them; all others read just the columns they use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pointcount import schema
 from pointcount.operators import star as V
 from pointcount.operators import warehouse as W
 from pointcount.plans.inputs import clean_rows, detections, parks
 
 
-def numbered_star(spark: SparkSession, data_dir: str) -> W.Star:
-    """Staging, dimensions and fact as a load would store them, with observation ids."""
-    return W.build_star(clean_rows(spark, data_dir), parks(spark, data_dir))
-
-
 def star_tables(spark: SparkSession, data_dir: str, weather: bool = False) -> W.Star:
     """Staging, dimensions and fact as lazy DataFrames; temperature and humidity on request."""
     rows = clean_rows if weather else detections
@@ -57,8 +54,14 @@ def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the declared keys, uniqueness, not-null and length rules."""
-    return W.constraint_violations(numbered_star(spark, data_dir).tables())
+    """Violations of the declared keys, uniqueness, not-null and length rules.
+
+    Columns that no rule looks at stay null, so they are neither parsed nor written.
+    """
+    checked = {*DETAIL_COLUMNS, *W.STRING_BOUNDS, "At_Risk"}
+    rows = detections(spark, data_dir).select("row_id", *[
+        F.col(c) if c in checked else F.lit(None).cast(schema.clean_type(c)).alias(c) for c in schema.CLEAN_COLUMNS])
+    return W.constraint_violations(W.build_star(rows, parks(spark, data_dir)).tables())
 
 
 def vw_diversity_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:

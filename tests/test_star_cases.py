@@ -123,3 +123,13 @@ def test_temperatures_and_disturbance(spark):
     assert rows(environment.disturbance_impact(obs, order=["None", "Slight"]).select(
         "Disturbance_Level", "Named_Observations", "Species", "Level_Order")) == {
         ("None", 3, 2, 1), ("Slight", 2, 1, 2), (None, 1, 1, None)}
+
+
+def test_checks_take_no_weather_statistics(spark, small_dir, monkeypatch):
+    from pointcount.operators import clean
+    from pointcount.plans.star import constraint_violations
+
+    def unwanted(*_, **__):
+        raise AssertionError("no rule looks at temperature or humidity")
+    monkeypatch.setattr(clean, "survey_statistics", unwanted)
+    assert constraint_violations(spark, small_dir).count() > 0
