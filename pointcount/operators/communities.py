@@ -31,17 +31,20 @@ def survey_table(obs: DataFrame) -> DataFrame:
 
     Of rows that disagree about the survey, the most frequent value counts (ties: the lowest);
     `Conflicts` tells for how many of the seven columns they do. Blank text is no value, nor is a
-    label made from a blank one.
+    label made from a blank one. Rows are brought together by survey once, with only the columns
+    needed: counts of single values would take several times the space of the rows. A survey is one
+    short count of birds, so its rows and species are few.
     """
     labels: dict[str, Column] = {UNIT: same_name(UNIT), HABITAT: F.col(HABITAT), "Observer": same_name("Observer")}
     labels |= {c: F.when(strip(source) != "", F.col(c)) for c, source in SOURCES.items()}
     values = {c: F.when(strip(v) != "", v) for c, v in labels.items()} | {"Visit": F.col("Visit")}
-    rows = with_survey(obs).withColumns(values)
+    rows = (with_survey(obs).withColumns(values).select("survey", *values, "Temperature", "Humidity", "Scientific_Name", "At_Risk")
+            .repartition("survey"))
     agreed = [F.mode(c, True).alias(c) for c in values]
     conflicts = sum((F.coalesce((F.min(c) < F.max(c)).cast("int"), F.lit(0)) for c in values), F.lit(0))
     return (rows.groupBy("survey").agg(
         *agreed, conflicts.alias("Conflicts"), exact_mean("Temperature").alias("Temperature"), exact_mean("Humidity").alias("Humidity"),
-        F.count("*").alias("Observations"), F.count_distinct("Scientific_Name").alias("Species"),
+        F.count("*").alias("Observations"), F.size(F.collect_set("Scientific_Name")).cast("bigint").alias("Species"),
         count_where(F.col("At_Risk")).alias("AtRisk_Observations"))
         .select(F.col("survey.plot").alias("Plot_Name"), "survey.Date", "survey.Start_Time", UNIT, HABITAT, "Observer", "Visit",
                 "Sky_Clean", "Wind_Category", "Disturbance_Level", "Conflicts", "Temperature", "Humidity", "Observations", "Species",

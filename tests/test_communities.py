@@ -30,6 +30,11 @@ def test_surveys_with_conflicts(spark):
         ("P1", DAY, "07:00:00", None, "Forest", "ANN", 1, None, "Calm", None, 0, None, None, 1, 0, 0)]
 
 
+def test_rows_move_once_to_their_survey(spark):
+    plan = communities.survey_table(spark.createDataFrame([seen()], OBS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_richness_equals_the_mean_of_all_sets(spark):
     finds = {0: ["a", "b"], 1: ["a"], 2: ["a", "c"], 3: [None], 4: ["d", "a", "a"]}
     rows = [seen(name, start=f"0{i}:00:00", unit=" anti") for i, names in finds.items() for name in names] + [seen(unit="CATO"), seen(unit=" ")]
