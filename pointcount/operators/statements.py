@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pointcount.session import remove_work_dir, shared_work_dir
+from pointcount.session import compile_wide_rows
 
 # Commands that only report something, by the start of their names in a parsed statement.
 REPORTS = ("Show", "Describe", "Explain", "List")
@@ -65,14 +66,15 @@ def run_statements(obs: DataFrame, statements: Sequence[str], view: str = "bird_
     """Run statements in order over the rows of `obs`, exposed as `view`.
 
     Gives (Statement, Outcome, Rows, Columns) for each: 'refused', 'error' or 'result' with its size. They
-    run in a session of their own over a copy of the rows, so each reads the same data and none
-    sees or touches the caller's views and settings.
+    run in a session of their own, so none sees or touches the caller's views and settings. Only the
+    columns that a statement reads are worked out, and for a preview only its first rows.
     """
     spark = obs.sparkSession
-    path = shared_work_dir(spark, "user-rows")
-    obs.write.parquet(path)
+    shared = f"user_rows_{uuid.uuid4().hex}"
+    obs.createGlobalTempView(shared)
     reader, outcomes = spark.newSession(), []
-    reader.read.parquet(path).createOrReplaceTempView(view)
+    compile_wide_rows(reader)
+    reader.table(f"global_temp.{shared}").createOrReplaceTempView(view)
     for number, statement in enumerate(statements, 1):
         try:
             result = read_only_sql(reader, statement)
@@ -85,5 +87,5 @@ def run_statements(obs: DataFrame, statements: Sequence[str], view: str = "bird_
         except PySparkException:
             outcomes.append((number, "error", None, None))
     reader.catalog.dropTempView(view)
-    remove_work_dir(spark, path)
+    spark.catalog.dropGlobalTempView(shared)
     return outcomes

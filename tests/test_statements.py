@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointcount.operators.statements import RefusedStatement, changes_something, read_only_sql, run_statements
 
@@ -36,3 +37,9 @@ def test_a_bad_statement_does_not_stop_the_next(spark):
     # The caller's own view of that name is as before.
     assert spark.table("bird_data").columns == ["id"]
     assert run_statements(rows.limit(0), []) == []
+
+
+def test_only_columns_in_use_are_worked_out(spark):
+    rows = spark.range(3).select("id", F.raise_error(F.lit("not needed")).cast("string").alias("costly"))
+    assert run_statements(rows, ["SELECT id FROM bird_data", "SELECT * FROM bird_data"]) == [(1, "result", 3, 1), (2, "error", None, None)]
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'user_rows*'").count() == 0
