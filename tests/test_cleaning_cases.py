@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pointcount.functions import text as T
 from pointcount import schema
 from pointcount.operators import clean as C
 from pointcount.operators.align import align_schema
@@ -134,3 +135,10 @@ def test_cleaning_keeps_every_row(spark, small_dir):
     for r in outside:
         f = fences[r["Habitat_Source"]]
         assert f["Lower_Fence"] <= r["Temperature"] <= f["Upper_Fence"]
+
+
+def test_white_space_is_looked_for_before_it_is_cut(spark):
+    texts = ["", " ", "a", " a", "a ", "\ta b\n", "\x0b\x0ca\r", "\x01a", "a\x01 ", "\u00a0a\u00a0", "é \n\t", None]
+    got = spark.createDataFrame([(t,) for t in texts], "c string").select("c", T.strip("c").alias("s"))
+    assert [r["s"] for r in got.collect()] == [t if t is None else t.strip(T.WHITE_SPACE) for t in texts]
+    assert "CASE WHEN" in got._jdf.queryExecution().analyzed().toString()
