@@ -100,6 +100,13 @@ def test_integral_text(spark):
     assert by_id(df, "AcceptedTSN") == {0: 179276, 1: None, 2: 12, 3: None}
 
 
+def test_integral_text_is_cut_at_its_point(spark):
+    texts = ["2019.", "-5.00", "+7", "007.0", "1.0.0", "2019.0\u2028", "99999999999", ".0"]
+    got = spark.createDataFrame([(t,) for t in texts], "c string").select(T.integral_value("c", "int"))
+    assert [r[0] for r in got.collect()] == [2019, -5, 7, 7, None, None, None, None]
+    assert "regexp_replace" not in got._jdf.queryExecution().analyzed().toString()
+
+
 def test_dates_and_seasons(spark):
     values = ["2019-06-02", "2019-06-02 00:00:00", "bad date", "TBD", "", "2019-02-30", "2019-12-01"]
     df = C.derive_calendar(raw_rows(spark, [{"Date": v} for v in values]))
